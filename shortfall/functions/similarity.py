@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from shortfall.functions.text import code_points
 
@@ -58,7 +59,7 @@ def _gestalt_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
 # Declared nondeterministic only to fence it from the optimizer: a filter on
 # the score must stay above the cheap native bounds, never be pushed below
 # them (or below a distinct) where Python would score far more pairs.
-gestalt_ratio = F.pandas_udf(_gestalt_ratio, "double").asNondeterministic()
+gestalt_ratio = F.pandas_udf(_gestalt_ratio, DoubleType()).asNondeterministic()
 
 
 def char_tokens(name: Column) -> Column:

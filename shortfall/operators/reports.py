@@ -18,7 +18,11 @@ from pyspark.sql.window import Window
 from shortfall.functions.numbers import exact_mean, exact_sum, exact_sum_where
 from shortfall.operators.ordering import with_positions
 
-HAS_CLAIM = F.col("total_adjustment") > 0
+
+
+def has_claim():
+    """Rounded money claim above zero (null for an undefined claim)."""
+    return F.col("total_adjustment") > 0
 
 
 def flag_claims(detail: DataFrame) -> DataFrame:
@@ -27,7 +31,7 @@ def flag_claims(detail: DataFrame) -> DataFrame:
         "line_id",
         "cost_row_id",
         "total_adjustment",
-        F.coalesce(HAS_CLAIM, F.lit(False)).alias("has_adjustment"),
+        F.coalesce(has_claim(), F.lit(False)).alias("has_adjustment"),
     )
 
 
@@ -35,7 +39,7 @@ def claim_totals() -> list:
     """The usual claim aggregates: lines, lines with a claim, money and stock-unit claim."""
     return [
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(HAS_CLAIM).alias("lines_with_adj"),
+        F.count_if(has_claim()).alias("lines_with_adj"),
         exact_sum(F.col("total_adjustment")).alias("total_adjustment"),
         exact_sum(F.col("adj_qty_strips")).alias("total_strips"),
     ]
@@ -45,7 +49,7 @@ def headline_metrics(detail: DataFrame) -> DataFrame:
     return detail.agg(
         exact_sum(F.col("total_adjustment")).alias("total_adjustment"),
         exact_sum(F.col("adj_qty_strips")).alias("total_strips"),
-        F.count_if(HAS_CLAIM).alias("lines_with_adj"),
+        F.count_if(has_claim()).alias("lines_with_adj"),
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("party_name").alias("parties"),
         F.count_distinct("product_name").alias("products"),
@@ -59,7 +63,7 @@ def party_summary(detail: DataFrame) -> DataFrame:
         .groupBy("party_name")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_if(HAS_CLAIM).alias("lines_with_adj"),
+            F.count_if(has_claim()).alias("lines_with_adj"),
             F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("total_qty"),
             exact_sum(F.col("total_adjustment")).alias("total_adjustment"),
             exact_sum(F.col("adj_qty_strips")).alias("total_strips"),
@@ -138,7 +142,7 @@ def filter_detail(
     elif products:
         out = out.where(F.col("product_name").isin(list(products)))
     if claims_only:
-        out = out.where(HAS_CLAIM)
+        out = out.where(has_claim())
     return out.select(*detail.columns)
 
 
@@ -166,7 +170,7 @@ def filtered_totals(
     if products:
         shown = shown & F.coalesce(F.col("product_name").isin(list(products)), F.lit(False))
     if claims_only:
-        shown = shown & F.coalesce(HAS_CLAIM, F.lit(False))
+        shown = shown & F.coalesce(has_claim(), F.lit(False))
     return detail.agg(
         F.count_if(shown).alias("rows_shown"),
         F.count(F.lit(1)).alias("rows_total"),
@@ -181,7 +185,7 @@ def party_product_claims(detail: DataFrame) -> DataFrame:
         .groupBy("party_name", "product_name")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_if(HAS_CLAIM).alias("lines_with_adj"),
+            F.count_if(has_claim()).alias("lines_with_adj"),
             F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("total_qty"),
             exact_sum(F.col("total_adjustment")).alias("total_adjustment"),
             exact_sum(F.col("adj_qty_strips")).alias("total_strips"),
