@@ -62,20 +62,23 @@ def _gestalt_ratio(a: pd.Series, b: pd.Series) -> pd.Series:
 gestalt_ratio = F.pandas_udf(_gestalt_ratio, DoubleType()).asNondeterministic()
 
 
+# Room for the occurrence number below the code point in a token.
+_OCCURRENCE_BITS = 20
+
+
 def char_tokens(name: Column) -> Column:
-    """Each character tagged with its occurrence number: ``ABA`` gives ``A|1 B|1 A|2``.
+    """Each character tagged with its occurrence number, as one integer token.
 
-    The overlap of two token sets equals the multiset intersection of their
-    characters, which bounds the matched length ``M`` from above.
+    ``ABA`` gives the tokens of ``A#1 B#1 A#2``, each ``code point * 2**20 +
+    occurrence``. The overlap of two token sets equals the multiset
+    intersection of their characters, which bounds the matched length ``M``
+    from above.
     """
-    chars = code_points(name)
+    cps = F.transform(code_points(name), lambda c: F.ascii(c).cast("long"))
     return F.transform(
-        chars,
-        lambda c, i: F.concat(
-            c,
-            F.lit("|"),
-            F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).cast("string"),
-        ),
+        cps,
+        lambda c, i: c * F.lit(1 << _OCCURRENCE_BITS)
+        + F.size(F.filter(F.slice(cps, 1, i + 1), lambda x: x == c)),
     )
 
 

@@ -10,9 +10,10 @@ through an exact similarity join against the distinct cost names:
    cutoff must share a token with (prefix filtering);
 3. the prefixes are equi-joined on the token, so the candidate pairs come
    from a hash join instead of a cross product;
-4. the candidates are checked against the length and overlap upper bounds
-   with native expressions, and only the survivors are scored exactly by the
-   gestalt ratio in an Arrow-batched UDF.
+4. per candidate pair, the count and positions of shared prefix tokens
+   bound the character overlap (positional filtering); survivors are checked
+   against the exact length and overlap bounds with native expressions, and
+   only then scored exactly by the gestalt ratio in an Arrow-batched UDF.
 
 No step can lose a pair that reaches the cutoff: the prefix principle and both
 bounds are upper limits on the score.
@@ -86,15 +87,15 @@ def _tokens(profile: DataFrame, *cols: str) -> DataFrame:
 
 
 def _prefixes(profile: DataFrame, freq: DataFrame, cutoff: float) -> DataFrame:
-    """``name, token`` for the rarest-first prefix tokens of each name."""
+    """``name, n, token, pos`` for the rarest-first prefix tokens of each name (``pos`` 0-based)."""
     rank = Window.partitionBy("name").orderBy("df", "token")
-    keep = F.coalesce(F.col("rank") <= prefix_length(F.col("n"), cutoff), F.lit(False))
+    keep = F.coalesce(F.col("pos") < prefix_length(F.col("n"), cutoff), F.lit(False))
     return (
         _tokens(profile, "name", "n")
         .join(freq, "token")
-        .withColumn("rank", F.row_number().over(rank))
+        .withColumn("pos", F.row_number().over(rank) - 1)
         .where(keep)
-        .select("name", "token")
+        .select("name", "n", "token", "pos")
     )
 
 
@@ -107,7 +108,14 @@ def similar_pairs(
     names. With ``right`` omitted, the left names are paired among
     themselves (each unordered pair once, ``left_name < right_name``). The
     result is a superset of every pair scoring at least ``cutoff`` in either
-    direction, since both bounds are symmetric.
+    direction, since all bounds are symmetric.
+
+    Candidates come from the equi-join of prefix tokens. Per pair, one
+    aggregate counts the shared prefix tokens and finds the last one's
+    positions; every shared token not yet counted lies after those
+    positions in both names, which bounds the overlap without touching the
+    full token arrays (positional filtering). Only pairs passing that bound
+    are checked against the exact overlap.
     """
     self_join = right is None
     lp = _profile(left)
@@ -119,23 +127,32 @@ def similar_pairs(
 
     lpre = _prefixes(lp, freq, cutoff)
     rpre = lpre if self_join else _prefixes(rp, freq, cutoff)
-    pairs = (
-        lpre.alias("a")
-        .join(rpre.alias("b"), F.col("a.token") == F.col("b.token"))
-        .select(F.col("a.name").alias("left_name"), F.col("b.name").alias("right_name"))
-    )
+    a = lpre.select(F.col("name").alias("left_name"), F.col("n").alias("ln"), "token", F.col("pos").alias("lpos"))
+    b = rpre.select(F.col("name").alias("right_name"), F.col("n").alias("rn"), "token", F.col("pos").alias("rpos"))
+    joined = a.join(b, "token")
     if self_join:
-        pairs = pairs.where(F.col("left_name") < F.col("right_name"))
-    pairs = pairs.distinct()
+        joined = joined.where(F.col("left_name") < F.col("right_name"))
+    per_pair = joined.groupBy("left_name", "right_name").agg(
+        F.max("ln").alias("ln"),
+        F.max("rn").alias("rn"),
+        F.count(F.lit(1)).alias("seen"),
+        F.max("lpos").alias("lpos"),
+        F.max("rpos").alias("rpos"),
+    )
+    most_shared = F.col("seen") + F.least(F.col("ln") - 1 - F.col("lpos"), F.col("rn") - 1 - F.col("rpos"))
+    plausible = F.coalesce(
+        (length_bound(F.col("ln"), F.col("rn")) >= F.lit(cutoff))
+        & (F.lit(2.0) * most_shared / (F.col("ln") + F.col("rn")) >= F.lit(cutoff)),
+        F.lit(False),
+    )
+    pairs = per_pair.where(plausible).select("left_name", "right_name")
 
     lsel = lp.select(F.col("name").alias("left_name"), F.col("n").alias("ln"), F.col("tokens").alias("lt"))
     rsel = rp.select(F.col("name").alias("right_name"), F.col("n").alias("rn"), F.col("tokens").alias("rt"))
-    # Bounds are wrapped in coalesce so no not-null predicate on the token
-    # columns is inferred and pushed down to the raw rows.
+    # Wrapped in coalesce so no not-null predicate on the token columns is
+    # inferred and pushed down to the raw rows.
     within = F.coalesce(
-        (length_bound(F.col("ln"), F.col("rn")) >= F.lit(cutoff))
-        & (overlap_bound(F.col("lt"), F.col("rt"), F.col("ln"), F.col("rn")) >= F.lit(cutoff)),
-        F.lit(False),
+        overlap_bound(F.col("lt"), F.col("rt"), F.col("ln"), F.col("rn")) >= F.lit(cutoff), F.lit(False)
     )
     return pairs.join(lsel, "left_name").join(rsel, "right_name").where(within).select(
         "left_name", "right_name"

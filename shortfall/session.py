@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,11 +53,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and read it back.
+    """Write ``df`` once as a table in the shared checkpoint folder and read it back.
 
     Used for small intermediates (distinct names, the name resolution) that
     several branches of a plan read: the large input is scanned once for
-    them, and a lost executor never forces the upstream work to rerun.
+    them, the lineage is cut, and a lost executor never forces the upstream
+    work to rerun. A single write job replaces ``checkpoint(eager=True)``,
+    which computes its input twice (once to count, once to save).
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
