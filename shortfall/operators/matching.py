@@ -66,7 +66,7 @@ def names_to_resolve(sales: DataFrame, cost: DataFrame) -> DataFrame:
     )
 
 
-def _profile(names: DataFrame) -> DataFrame:
+def name_profile(names: DataFrame) -> DataFrame:
     """``name, n, tokens`` for each distinct name."""
     return names.select("name", char_tokens(F.col("name")).alias("tokens")).select(
         "name", F.size("tokens").alias("n"), "tokens"
@@ -118,8 +118,8 @@ def similar_pairs(
     are checked against the exact overlap.
     """
     self_join = right is None
-    lp = _profile(left)
-    rp = lp if self_join else _profile(right)
+    lp = name_profile(left)
+    rp = lp if self_join else name_profile(right)
     all_tokens = _tokens(lp)
     if not self_join:
         all_tokens = all_tokens.unionByName(_tokens(rp))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shortfall.functions.similarity import DEFAULT_CUTOFF
-from shortfall.operators import quality, reports
+from shortfall.operators import approximate, clusters, quality, reports
 from shortfall.operators.conform import conform_cost, conform_sales
 from shortfall.operators.loads import (
     LINE_COLUMNS,
@@ -40,6 +40,7 @@ from shortfall.operators.pricing import (
     line_shortfall,
     selling_price_report,
 )
+from shortfall.plans import publish
 from shortfall.plans.reconcile import reconcile_tables
 from shortfall.session import materialize
 from shortfall.sources.tables import (
@@ -270,22 +271,7 @@ def grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the cost list and current sales, names corrected and names left unmatched."""
-    run = reconcile_tables(spark, data_dir)
-    status = run.resolution.agg(
-        F.count_if(F.col("status") == "fuzzy").alias("corrected_names"),
-        F.count_if(F.col("status") == "unmatched").alias("unmatched_names"),
-    )
-    sizes = run.cost_raw.agg(F.count(F.lit(1)).alias("cost_rows")).crossJoin(
-        run.sales_raw.agg(F.count(F.lit(1)).alias("sales_rows"))
-    ).crossJoin(status)
-    return sizes.select(
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(m).alias("metric"), F.col(m).cast("long").alias("value"))
-                for m in ("cost_rows", "sales_rows", "corrected_names", "unmatched_names")
-            ])
-        ).alias("m")
-    ).select("m.*")
+    return publish.run_counts(reconcile_tables(spark, data_dir))
 
 
 def filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,3 +356,55 @@ def claims_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     branches = read_table(spark, data_dir, LOADS_TABLE).select("load_id", "branch_code")
     return reports.claims_by(wide.join(branches, "load_id"), "branch_code")
 
+
+
+# Whole runs -----------------------------------------------------------------
+
+
+def margin_claim_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate, clean, resolve, price and publish every report; returns the published detail."""
+    run = reconcile_tables(spark, data_dir)
+    return publish.publish_run(run, publish.fresh_output_dir(spark))
+
+
+def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports and count each dataset as read back."""
+    run = reconcile_tables(spark, data_dir)
+    return publish.export_reports(run, publish.fresh_output_dir(spark))
+
+
+# Approximate reports ----------------------------------------------------------
+
+
+def approx_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales = conform_sales(_current_raw(spark, data_dir, ["line_id", *REQUIRED_SALES_COLUMNS, "invoice_date"]),
+                          carry=("invoice_date",))
+    return approximate.approx_distinct_by_month(sales)
+
+
+def approx_claim_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.claim_quantiles(adjustment_detail(spark, data_dir))
+
+
+def sampled_claim_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.sampled_claim_total(adjustment_detail(spark, data_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.heavy_hitters(conformed_sales(spark, data_dir))
+
+
+def lsh_fuzzy_candidates(spark: SparkSession, data_dir: str, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+    cost, sales = _conformed(spark, data_dir)
+    names = _sales_names(sales)
+    return approximate.lsh_candidates(names_to_resolve(names, cost), cost, cutoff)
+
+
+def name_variant_clusters(spark: SparkSession, data_dir: str, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+    """Families of spellings linked by similarity, across both sides of the match."""
+    cost, sales = _conformed(spark, data_dir)
+    names = _sales_names(sales)
+    candidates = materialize(fuzzy_candidates(names_to_resolve(names, cost), cost, cutoff))
+    cost_names = distinct_names(cost).select("name")
+    sales_names = names.where(F.col("product_name").isNotNull()).select(F.col("product_name").alias("name"))
+    return clusters.name_clusters(cost_names, sales_names, candidates)
