@@ -41,13 +41,15 @@ from shortfall.operators.pricing import (
     selling_price_report,
 )
 from shortfall.plans import publish
-from shortfall.plans.reconcile import reconcile_tables
+from shortfall.plans.reconcile import reconcile, reconcile_tables
 from shortfall.session import materialize
+from shortfall.sources import workbooks
 from shortfall.sources.tables import (
     COST_TABLE,
     LINES_TABLE,
     LOADS_TABLE,
     REQUIRED_SALES_COLUMNS,
+    WORKBOOKS_TABLE,
     read_inputs,
     read_table,
 )
@@ -408,3 +410,42 @@ def name_variant_clusters(spark: SparkSession, data_dir: str, cutoff: float = DE
     cost_names = distinct_names(cost).select("name")
     sales_names = names.where(F.col("product_name").isNotNull()).select(F.col("product_name").alias("name"))
     return clusters.name_clusters(cost_names, sales_names, candidates)
+
+
+# Uploaded workbooks -----------------------------------------------------------
+
+# Sheet headers read into the cost list and the sales lines.
+COST_HEADERS = {"Product Name": "product_name", "Purchase Price": "purchase_price", "Purchase Deal": "purchase_deal"}
+SALES_HEADERS = {
+    "Party Name": "party_name", "Product Name": "product_name", "Quantity": "quantity",
+    "Free Qty": "free_qty", "Selling Price": "selling_price",
+}
+# Sheet rows fit in 20 bits (a sheet has at most 1,048,576 rows).
+_ROW_BITS = 20
+
+
+def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.workbook_cells(read_table(spark, data_dir, WORKBOOKS_TABLE))
+
+
+def workbook_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.workbook_headers(read_table(spark, data_dir, WORKBOOKS_TABLE))
+
+
+def workbook_claim_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reconciliation run over uploaded workbooks that pass the header check."""
+    files = read_table(spark, data_dir, WORKBOOKS_TABLE)
+    cost = workbooks.workbook_rows(files, "cost", COST_HEADERS, {"purchase_deal": ""})
+    sales = workbooks.workbook_rows(files, "sales", SALES_HEADERS)
+    row_key = (F.col("file_id") * F.lit(1 << _ROW_BITS) + F.col("source_row"))
+    cost = cost.withColumn("cost_row_id", row_key)
+    sales = sales.withColumn("line_id", row_key)
+    detail = reconcile(cost, sales).detail
+    mask = F.lit((1 << _ROW_BITS) - 1)
+    return detail.select(
+        F.shiftright("line_id", _ROW_BITS).alias("sales_file_id"),
+        F.col("line_id").bitwiseAND(mask).cast("int").alias("sales_row"),
+        F.shiftright("cost_row_id", _ROW_BITS).alias("cost_file_id"),
+        F.col("cost_row_id").bitwiseAND(mask).cast("int").alias("cost_row"),
+        *[c for c in detail.columns if c not in ("line_id", "cost_row_id")],
+    )
