@@ -44,6 +44,7 @@ from shortfall.plans import publish
 from shortfall.plans.reconcile import reconcile, reconcile_tables
 from shortfall.session import materialize
 from shortfall.sources import workbooks
+from shortfall.streaming import upserts
 from shortfall.sources.tables import (
     COST_TABLE,
     LINES_TABLE,
@@ -449,3 +450,28 @@ def workbook_claim_run(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("cost_row_id").bitwiseAND(mask).cast("int").alias("cost_row"),
         *[c for c in detail.columns if c not in ("line_id", "cost_row_id")],
     )
+
+
+# Persistent tables ------------------------------------------------------------
+
+
+def sales_file_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Keep a persistent current-sales table as uploads arrive; returns its final state."""
+    _, lines, loads = read_inputs(spark, data_dir)
+    table = publish.fresh_output_dir(spark, "sales_tables")
+    return upserts.replay_sales_loads(spark, table, lines, loads, batches).select(*LINE_COLUMNS)
+
+
+def claim_table_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Keep a persistent claims table as uploads arrive; returns its final state."""
+    cost_raw, lines, loads = read_inputs(spark, data_dir)
+    table = publish.fresh_output_dir(spark, "claim_tables")
+    return upserts.replay_claims(spark, table, cost_raw, lines, loads, batches)
+
+
+def name_map_upsert(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Keep a persistent name map as uploads arrive; returns its final state."""
+    cost_raw, lines, loads = read_inputs(spark, data_dir)
+    sales_table = publish.fresh_output_dir(spark, "sales_tables")
+    map_root = publish.fresh_output_dir(spark, "name_maps")
+    return upserts.replay_name_map(spark, sales_table, map_root, lines, loads, cost_raw, batches)

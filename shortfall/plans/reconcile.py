@@ -63,6 +63,7 @@ def reconcile(
     carry: Sequence[str] = (),
     cost_id: str = "cost_row_id",
     line_id: str = "line_id",
+    map_root: str | None = None,
 ) -> Reconciliation:
     """Validate, clean, resolve names and price every line.
 
@@ -72,22 +73,27 @@ def reconcile(
     """
     cost = conform_cost(cost_raw, id_col=cost_id)
     sales = conform_sales(sales_raw, id_col=line_id, carry=carry)
-    resolution = resolve(sales, cost, cutoff)
+    resolution = resolve(sales, cost, cutoff, map_root)
     table = price_table(resolution, cost, tax_rate=tax_rate, markup=markup)
     detail = price_lines(sales, table, tax_rate=tax_rate)
     return Reconciliation(cost_raw, sales_raw, cost, sales, resolution, detail)
 
 
-def resolve(sales: DataFrame, cost: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
-    """Resolve the distinct sales names of a run and materialize the result.
+def resolve(
+    sales: DataFrame, cost: DataFrame, cutoff: float = DEFAULT_CUTOFF, map_root: str | None = None
+) -> DataFrame:
+    """Resolve the distinct sales names of a run through the persistent name map.
 
     The sales lines are scanned once to find their distinct cleaned names,
-    which are checkpointed; the similarity join and the resolution read only
-    that small table. The resolution is checkpointed too, so the pricing join
-    and the match reports all reuse one computation.
+    which are written to the shared checkpoint folder. Names already in the
+    name map kept for this cost list are taken from it; only the others go
+    through the similarity join. The result is itself a written table, so the
+    pricing join and every match report reuse one computation.
     """
+    from shortfall.streaming.upserts import update_name_map
+
     names = materialize(sales.select("product_name").distinct())
-    return materialize(name_resolution(names, cost, cutoff))
+    return update_name_map(cost.sparkSession, names, cost, cutoff, map_root)
 
 
 def reconcile_tables(spark: SparkSession, data_dir: str, **params) -> Reconciliation:
