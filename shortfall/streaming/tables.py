@@ -8,10 +8,9 @@ uploads of the file are deleted, and a stale upload arriving late is ignored.
 Rows are stored in Parquet partitions by a hash bucket of ``source_file``.
 A merge rewrites only the buckets of files whose current upload changed:
 their new contents are first written to a staging folder, then swapped in
-with dynamic partition overwrite. Because a merge always removes every
-stored row of a re-versioned file before adding that upload's rows, applying
-a batch twice, or again after a crash between the two writes, gives the same
-table.
+with dynamic partition overwrite. Because a merge removes every stored row
+of a file's older uploads and keeps rows as a set, applying a batch twice, or
+again after a crash between the two writes, gives the same table.
 """
 
 from __future__ import annotations
@@ -55,6 +54,7 @@ def merge_file_versions(
     rows: DataFrame,
     versions: DataFrame | None = None,
     buckets: int = 64,
+    whole_uploads: bool = False,
 ) -> None:
     """Merge rows of one or more uploads into the table at ``table_dir``.
 
@@ -64,6 +64,8 @@ def merge_file_versions(
     still supersedes older ones (default: the uploads seen in ``rows``). For
     each file the winner is the upload with the latest ``load_loaded_at``
     (ties to the greater ``load_id``) among the stored one and the batch's.
+    With ``whole_uploads`` the batch carries all rows of each file it
+    touches, which then replace the stored rows even of the same upload.
     """
     rows = rows.withColumn(BUCKET, file_bucket(buckets))
     stored = read_versioned(spark, table_dir)
@@ -78,9 +80,11 @@ def merge_file_versions(
     winners = candidates.groupBy("source_file").agg(latest).select(
         "source_file", F.col("w.load_id").alias("win_load")
     )
-    # Files whose winner is a batch upload: replace everything stored for them.
+    # Files whose winner is a batch upload get rewritten: stored rows of other
+    # uploads go, stored rows of the winning upload stay (an upload may span
+    # several batches), and the batch's rows of the winner are added.
     replaced = winners.join(incoming, (winners.source_file == incoming.source_file)
-                            & (winners.win_load == incoming.load_id), "left_semi").select("source_file")
+                            & (winners.win_load == incoming.load_id), "left_semi")
     new_rows = rows.join(
         winners.select("source_file", F.col("win_load").alias("load_id")), ["source_file", "load_id"], "left_semi"
     )
@@ -92,11 +96,19 @@ def merge_file_versions(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != BUCKET], BUCKET
     )
     if stored is not None:
-        kept = stored.join(hit, BUCKET, "left_semi").join(replaced, "source_file", "left_anti")
-        kept = kept.where(F.col("source_file").isNotNull())
-        contents = kept.unionByName(new_rows.select(*kept.columns))
+        in_hit = stored.join(hit, BUCKET, "left_semi").where(F.col("source_file").isNotNull())
+        untouched = in_hit.join(replaced, "source_file", "left_anti")
+        same_upload = in_hit.join(
+            replaced.select("source_file", F.col("win_load").alias("load_id")), ["source_file", "load_id"], "left_semi"
+        )
+        if whole_uploads:
+            contents = untouched.unionByName(new_rows.select(*in_hit.columns))
+        else:
+            contents = untouched.unionByName(same_upload).unionByName(new_rows.select(*in_hit.columns))
     else:
         contents = new_rows
+    # Rows delivered twice (or a batch applied again) are identical copies.
+    contents = contents.distinct()
     contents = contents.unionByName(placeholders.select(*contents.columns))
     contents.write.partitionBy(BUCKET).parquet(staging)
     (
