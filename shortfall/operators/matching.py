@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shortfall.session import materialize
+
 from shortfall.functions.similarity import (
     DEFAULT_CUTOFF,
     char_tokens,
@@ -87,18 +89,29 @@ def _tokens(profile: DataFrame, *cols: str) -> DataFrame:
 
 
 def _prefixes(profile: DataFrame, freq: DataFrame, cutoff: float) -> DataFrame:
-    """``name, n, token, pos`` for the rarest-first prefix tokens of each name (``pos`` 0-based)."""
-    rank = Window.partitionBy("name").orderBy("df", "token")
+    """``id, n, token, pos`` for the rarest-first prefix tokens of each name (``pos`` 0-based)."""
+    rank = Window.partitionBy("id").orderBy("df", "token")
     keep = F.coalesce(F.col("pos") < prefix_length(F.col("n"), cutoff), F.lit(False))
     return (
-        _tokens(profile, "name", "n")
+        _tokens(profile, "id", "n")
         .join(freq, "token")
         .withColumn("pos", F.row_number().over(rank) - 1)
         .where(keep)
-        .select("name", "n", "token", "pos")
+        .select("id", "n", "token", "pos")
     )
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread a few-bytes, CPU-heavy stage over every core.
+
+    Adaptive execution sizes partitions by bytes, which would put a small
+    table of name pairs (or the scoring of a few thousand of them) into one
+    task; a round-robin repartition to twice the cluster's parallelism keeps
+    every executor busy.
+    """
+    return df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def similar_pairs(
     left: DataFrame, right: DataFrame | None = None, cutoff: float = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -110,16 +123,18 @@ def similar_pairs(
     result is a superset of every pair scoring at least ``cutoff`` in either
     direction, since all bounds are symmetric.
 
-    Candidates come from the equi-join of prefix tokens. Per pair, one
-    aggregate counts the shared prefix tokens and finds the last one's
-    positions; every shared token not yet counted lies after those
-    positions in both names, which bounds the overlap without touching the
-    full token arrays (positional filtering). Only pairs passing that bound
-    are checked against the exact overlap.
+    Each side's names are numbered and tokenized once (a written table, so
+    every branch sees the same numbers). Candidates come from the equi-join
+    of prefix tokens. Per pair, one aggregate over integer ids counts the
+    shared prefix tokens and finds the last one's positions; every shared
+    token not yet counted lies after those positions in both names, which
+    bounds the overlap without touching the full token arrays (positional
+    filtering). Only pairs passing that bound are checked against the exact
+    overlap.
     """
     self_join = right is None
-    lp = name_profile(left)
-    rp = lp if self_join else name_profile(right)
+    lp = materialize(name_profile(left).withColumn("id", F.monotonically_increasing_id()))
+    rp = lp if self_join else materialize(name_profile(right).withColumn("id", F.monotonically_increasing_id()))
     all_tokens = _tokens(lp)
     if not self_join:
         all_tokens = all_tokens.unionByName(_tokens(rp))
@@ -127,12 +142,12 @@ def similar_pairs(
 
     lpre = _prefixes(lp, freq, cutoff)
     rpre = lpre if self_join else _prefixes(rp, freq, cutoff)
-    a = lpre.select(F.col("name").alias("left_name"), F.col("n").alias("ln"), "token", F.col("pos").alias("lpos"))
-    b = rpre.select(F.col("name").alias("right_name"), F.col("n").alias("rn"), "token", F.col("pos").alias("rpos"))
+    a = lpre.select(F.col("id").alias("lid"), F.col("n").alias("ln"), "token", F.col("pos").alias("lpos"))
+    b = rpre.select(F.col("id").alias("rid"), F.col("n").alias("rn"), "token", F.col("pos").alias("rpos"))
     joined = a.join(b, "token")
     if self_join:
-        joined = joined.where(F.col("left_name") < F.col("right_name"))
-    per_pair = joined.groupBy("left_name", "right_name").agg(
+        joined = joined.where(F.col("lid") < F.col("rid"))
+    per_pair = joined.groupBy("lid", "rid").agg(
         F.max("ln").alias("ln"),
         F.max("rn").alias("rn"),
         F.count(F.lit(1)).alias("seen"),
@@ -145,18 +160,24 @@ def similar_pairs(
         & (F.lit(2.0) * most_shared / (F.col("ln") + F.col("rn")) >= F.lit(cutoff)),
         F.lit(False),
     )
-    pairs = per_pair.where(plausible).select("left_name", "right_name")
+    pairs = per_pair.where(plausible).select("lid", "rid")
 
-    lsel = lp.select(F.col("name").alias("left_name"), F.col("n").alias("ln"), F.col("tokens").alias("lt"))
-    rsel = rp.select(F.col("name").alias("right_name"), F.col("n").alias("rn"), F.col("tokens").alias("rt"))
+    lsel = lp.select(F.col("id").alias("lid"), F.col("name").alias("left_name"), F.col("n").alias("ln"),
+                     F.col("tokens").alias("lt"))
+    rsel = rp.select(F.col("id").alias("rid"), F.col("name").alias("right_name"), F.col("n").alias("rn"),
+                     F.col("tokens").alias("rt"))
     # Wrapped in coalesce so no not-null predicate on the token columns is
     # inferred and pushed down to the raw rows.
     within = F.coalesce(
         overlap_bound(F.col("lt"), F.col("rt"), F.col("ln"), F.col("rn")) >= F.lit(cutoff), F.lit(False)
     )
-    return pairs.join(lsel, "left_name").join(rsel, "right_name").where(within).select(
-        "left_name", "right_name"
-    )
+    out = _spread(pairs).join(lsel, "lid").join(rsel, "rid").where(within).select("left_name", "right_name")
+    if self_join:
+        out = out.select(
+            F.least("left_name", "right_name").alias("left_name"),
+            F.greatest("left_name", "right_name").alias("right_name"),
+        )
+    return _spread(out)
 
 
 def fuzzy_candidates(
