@@ -112,7 +112,8 @@ def merge_file_versions(
     contents = contents.unionByName(placeholders.select(*contents.columns))
     contents.write.partitionBy(BUCKET).parquet(staging)
     (
-        spark.read.parquet(staging)
+        # The schema is given so a batch that changes nothing (an empty staging folder) still reads.
+        spark.read.schema(contents.schema).parquet(staging)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
