@@ -89,9 +89,13 @@ def merge_file_versions(
         winners.select("source_file", F.col("win_load").alias("load_id")), ["source_file", "load_id"], "left_semi"
     )
     staging = f"{table_dir}/_staging/{uuid.uuid4().hex}"
-    hit = replaced.select(file_bucket(buckets).alias(BUCKET)).distinct()
     # One placeholder row per rewritten bucket, so a bucket left with no rows
-    # is still overwritten; readers skip rows without a source file.
+    # is still overwritten, and one in bucket -1 on every merge, so the table
+    # carries its schema even before any upload has rows. Readers skip rows
+    # without a source file.
+    hit = replaced.select(file_bucket(buckets).alias(BUCKET)).distinct().unionByName(
+        spark.range(1).select(F.lit(-1).alias(BUCKET))
+    )
     placeholders = hit.select(
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != BUCKET], BUCKET
     )
