@@ -93,8 +93,20 @@ def update_name_map(
     else:
         kept = stored.join(names, "sales_name", "left_semi")
         new = names.join(stored.select("sales_name"), "sales_name", "left_anti")
-        fresh = name_resolution(new.select(F.col("sales_name").alias("product_name")), cost, cutoff)
-        resolved = kept.unionByName(fresh)
+        fresh_names = new.where(F.col("sales_name").isNotNull())
+        if fresh_names.isEmpty():
+            # Nothing to score: only the missing-name row (if any) is new.
+            missing = new.where(F.col("sales_name").isNull()).select(
+                "sales_name",
+                F.lit(None).cast("string").alias("cost_name"),
+                F.lit("unmatched").alias("status"),
+                F.lit(None).cast("double").alias("score"),
+                F.lit(None).cast("string").alias("similarity"),
+            )
+            resolved = kept.unionByName(missing)
+        else:
+            fresh = name_resolution(new.select(F.col("sales_name").alias("product_name")), cost, cutoff)
+            resolved = kept.unionByName(fresh)
     version = f"v{uuid.uuid4().hex}"
     resolved.write.parquet(f"{folder}/{version}")
     spark.createDataFrame([(version,)], "v string").write.mode("overwrite").parquet(pointer)
