@@ -112,6 +112,18 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism)
 
 
+# Most prefix tokens of one side that are broadcast to every task (about 48
+# bytes each); beyond this the token join shuffles both sides.
+BROADCAST_PREFIX_TOKENS = 2_000_000
+
+
+def _fits_broadcast(profile: DataFrame, cutoff: float) -> bool:
+    """Whether a side's prefix tokens are few enough to broadcast (an upper bound from its lengths)."""
+    share = 1.0 - cutoff / (2.0 - cutoff)
+    total = profile.agg(F.sum(F.col("n") * F.lit(share) + F.lit(1.0)).alias("t")).first().t
+    return (total or 0.0) <= BROADCAST_PREFIX_TOKENS
+
+
 def similar_pairs(
     left: DataFrame, right: DataFrame | None = None, cutoff: float = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -144,7 +156,13 @@ def similar_pairs(
     rpre = lpre if self_join else _prefixes(rp, freq, cutoff)
     a = lpre.select(F.col("id").alias("lid"), F.col("n").alias("ln"), "token", F.col("pos").alias("lpos"))
     b = rpre.select(F.col("id").alias("rid"), F.col("n").alias("rn"), "token", F.col("pos").alias("rpos"))
-    joined = a.join(b, "token")
+    if not self_join and _fits_broadcast(rp, cutoff):
+        # The right prefixes are small (checked): broadcast them, and keep the
+        # left prefixes hash-partitioned by name, so the per-pair aggregate
+        # below needs no shuffle of the candidate rows.
+        joined = a.repartition("lid").join(F.broadcast(b), "token")
+    else:
+        joined = a.join(b, "token")
     if self_join:
         joined = joined.where(F.col("lid") < F.col("rid"))
     per_pair = joined.groupBy("lid", "rid").agg(
