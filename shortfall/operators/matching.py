@@ -156,7 +156,7 @@ def similar_pairs(
     rpre = lpre if self_join else _prefixes(rp, freq, cutoff)
     a = lpre.select(F.col("id").alias("lid"), F.col("n").alias("ln"), "token", F.col("pos").alias("lpos"))
     b = rpre.select(F.col("id").alias("rid"), F.col("n").alias("rn"), "token", F.col("pos").alias("rpos"))
-    if not self_join and _fits_broadcast(rp, cutoff):
+    if _fits_broadcast(rp, cutoff):
         # The right prefixes are small (checked): broadcast them, and keep the
         # left prefixes hash-partitioned by name, so the per-pair aggregate
         # below needs no shuffle of the candidate rows.
