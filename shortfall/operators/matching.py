@@ -114,7 +114,7 @@ def _spread(df: DataFrame) -> DataFrame:
 
 # Most prefix tokens of one side that are broadcast to every task (about 48
 # bytes each); beyond this the token join shuffles both sides.
-BROADCAST_PREFIX_TOKENS = 2_000_000
+BROADCAST_PREFIX_TOKENS = 1_000_000
 
 
 def _fits_broadcast(profile: DataFrame, cutoff: float) -> bool:
