@@ -41,7 +41,7 @@ from shortfall.operators.pricing import (
     selling_price_report,
 )
 from shortfall.plans import publish
-from shortfall.plans.reconcile import reconcile, reconcile_tables
+from shortfall.plans.reconcile import current_names, reconcile, reconcile_tables
 from shortfall.session import materialize
 from shortfall.sources import workbooks
 from shortfall.streaming import upserts
@@ -71,9 +71,10 @@ def _conformed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return conform_cost(cost_raw), conform_sales(sales_raw)
 
 
-def _sales_names(sales: DataFrame) -> DataFrame:
-    """Distinct cleaned sales names, materialized so the lines are scanned once."""
-    return materialize(sales.select("product_name").distinct())
+def _sales_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cleaned names of the current sales lines, written once so the lines are scanned once."""
+    _, lines, loads = read_inputs(spark, data_dir)
+    return materialize(current_names(lines, loads))
 
 
 # Loads and inputs -----------------------------------------------------------
@@ -195,7 +196,7 @@ def names_to_resolve_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fuzzy_candidates_job(spark: SparkSession, data_dir: str, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     cost, sales = _conformed(spark, data_dir)
-    names = _sales_names(sales)
+    names = _sales_names(spark, data_dir)
     return fuzzy_candidates(names_to_resolve(names, cost), cost, cutoff)
 
 
@@ -399,14 +400,14 @@ def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_fuzzy_candidates(spark: SparkSession, data_dir: str, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     cost, sales = _conformed(spark, data_dir)
-    names = _sales_names(sales)
+    names = _sales_names(spark, data_dir)
     return approximate.lsh_candidates(names_to_resolve(names, cost), cost, cutoff)
 
 
 def name_variant_clusters(spark: SparkSession, data_dir: str, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
     """Families of spellings linked by similarity, across both sides of the match."""
     cost, sales = _conformed(spark, data_dir)
-    names = _sales_names(sales)
+    names = _sales_names(spark, data_dir)
     candidates = materialize(fuzzy_candidates(names_to_resolve(names, cost), cost, cutoff))
     cost_names = distinct_names(cost).select("name")
     sales_names = names.where(F.col("product_name").isNotNull()).select(F.col("product_name").alias("name"))

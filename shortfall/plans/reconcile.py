@@ -13,11 +13,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shortfall.functions.pricing import DEFAULT_MARKUP, DEFAULT_TAX_RATE
 from shortfall.functions.similarity import DEFAULT_CUTOFF
 from shortfall.operators.conform import conform_cost, conform_sales
-from shortfall.operators.loads import current_lines
+from shortfall.functions.text import clean_key
+from shortfall.operators.loads import current_lines, current_loads
 from shortfall.session import materialize
 from shortfall.operators.matching import (
     corrections_from_resolution,
@@ -64,16 +66,19 @@ def reconcile(
     cost_id: str = "cost_row_id",
     line_id: str = "line_id",
     map_root: str | None = None,
+    names: DataFrame | None = None,
 ) -> Reconciliation:
     """Validate, clean, resolve names and price every line.
 
     Required columns are checked cost first, then sales, before any job runs.
     ``carry`` names raw sales columns (such as ``invoice_date``) to keep on
-    the wide detail for reports that group by them.
+    the wide detail for reports that group by them. ``names`` may supply the
+    distinct cleaned sales names (column ``product_name``) from a cheaper
+    source than the conformed lines.
     """
     cost = conform_cost(cost_raw, id_col=cost_id)
     sales = conform_sales(sales_raw, id_col=line_id, carry=carry)
-    resolution = resolve(sales, cost, cutoff, map_root)
+    resolution = resolve(names if names is not None else sales, cost, cutoff, map_root)
     table = price_table(resolution, cost, tax_rate=tax_rate, markup=markup)
     detail = price_lines(sales, table, tax_rate=tax_rate)
     return Reconciliation(cost_raw, sales_raw, cost, sales, resolution, detail)
@@ -100,4 +105,19 @@ def reconcile_tables(spark: SparkSession, data_dir: str, **params) -> Reconcilia
     """The run over a data folder: the cost list and the current sales lines."""
     cost_raw, lines, loads = read_inputs(spark, data_dir)
     wanted = ["line_id", *REQUIRED_SALES_COLUMNS, *params.get("carry", ())]
-    return reconcile(cost_raw, current_lines(lines, loads, wanted), **params)
+    return reconcile(cost_raw, current_lines(lines, loads, wanted), names=current_names(lines, loads), **params)
+
+
+def current_names(lines: DataFrame, loads: DataFrame) -> DataFrame:
+    """Distinct cleaned product names of the current loads' lines.
+
+    Repeated deliveries cannot change the set of names, so this skips the
+    per-line deduplication: only partially aggregated names cross the
+    network, not the lines.
+    """
+    keep = current_loads(loads).select("load_id")
+    return (
+        lines.join(keep, "load_id", "left_semi")
+        .select(clean_key(F.col("product_name")).alias("product_name"))
+        .distinct()
+    )
