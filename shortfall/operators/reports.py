@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shortfall.functions.dates import utc_date, utc_month
 from shortfall.functions.numbers import exact_mean, exact_sum, exact_sum_where
 from shortfall.operators.ordering import with_positions
 
@@ -200,7 +201,7 @@ def claims_by(detail: DataFrame, *keys) -> DataFrame:
 
 def monthly_claims(detail: DataFrame) -> DataFrame:
     """Per invoice month (first day, UTC); ``detail`` must carry ``invoice_date``."""
-    month = F.trunc(F.to_date(F.col("invoice_date")), "month").alias("month")
+    month = utc_month(F.col("invoice_date")).alias("month")
     return claims_by(detail, month)
 
 
@@ -238,8 +239,9 @@ def party_month_pivot(detail: DataFrame, year: int = 2026) -> DataFrame:
     Written as conditional exact sums rather than ``pivot`` so the month
     columns are fixed and no extra pass discovers the pivot values.
     """
-    month = F.month("invoice_date")
-    in_year = F.year("invoice_date") == F.lit(year)
+    day = utc_date(F.col("invoice_date"))
+    month = F.month(day)
+    in_year = F.year(day) == F.lit(year)
     cols = [
         exact_sum_where(in_year & (month == m), F.col("total_adjustment")).alias(f"m{m:02d}")
         for m in range(1, 13)

@@ -135,23 +135,62 @@ def replay_name_map(
 # Claims table -----------------------------------------------------------------
 
 
+def cost_rows_fingerprint(cost_raw: DataFrame) -> int:
+    """An order-independent fingerprint of every cost row (any price, deal or name change alters it)."""
+    cols = [c for c in ("cost_row_id", "product_name", "purchase_price", "purchase_deal") if c in cost_raw.columns]
+    row = cost_raw.agg(F.bit_xor(F.xxhash64(*cols)).alias("x"), F.count(F.lit(1)).alias("n")).first()
+    return hash((row.x or 0, row.n)) & 0xFFFFFFFFFFFF
+
+
+def _claims_version(spark: SparkSession, table_dir: str):
+    pointer = f"{table_dir}/_current"
+    if not _exists(spark, pointer):
+        return None
+    return spark.read.parquet(pointer).first()
+
+
+def read_claims(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The current claims table (detail columns plus upload versions)."""
+    version = _claims_version(spark, table_dir)
+    return None if version is None else read_versioned(spark, f"{table_dir}/{version.v}")
+
+
+def _price_and_merge(spark, folder, cost_raw, lines, loads, cutoff, map_root) -> None:
+    from shortfall.plans.reconcile import reconcile
+
+    batch = with_load_versions(dedupe_lines(lines), loads)
+    run = reconcile(cost_raw, batch, cutoff=cutoff, carry=VERSION_COLUMNS, map_root=map_root)
+    merge_file_versions(
+        spark, folder, run.detail_wide.select(*DETAIL_COLUMNS, *VERSION_COLUMNS), _versions(loads)
+    )
+
+
 def merge_claims(
     spark: SparkSession, table_dir: str, cost_raw: DataFrame, lines: DataFrame, loads: DataFrame,
-    cutoff: float = DEFAULT_CUTOFF, map_root: str | None = None,
+    cutoff: float = DEFAULT_CUTOFF, map_root: str | None = None, current_sales: DataFrame | None = None,
 ) -> None:
     """Price the given uploads' lines and merge them into the claims table.
 
     Claims of a file's earlier uploads are deleted. Name resolution reads the
     persistent name map, so only names never seen under this cost list are
-    scored.
+    scored. The table remembers a fingerprint of the cost list it was priced
+    with; when the cost list changes, every current line (``current_sales``,
+    for example the current sales table) is repriced into a new version of the
+    table before the batch is merged, and a pointer switches to it.
     """
-    from shortfall.plans.reconcile import reconcile
-
-    batch = with_load_versions(dedupe_lines(lines), loads)
-    run = reconcile(cost_raw, batch, cutoff=cutoff, carry=VERSION_COLUMNS, map_root=map_root)
-    merge_file_versions(
-        spark, table_dir, run.detail_wide.select(*DETAIL_COLUMNS, *VERSION_COLUMNS), _versions(loads)
-    )
+    fingerprint = cost_rows_fingerprint(cost_raw)
+    current = _claims_version(spark, table_dir)
+    if current is None or current.fp != fingerprint:
+        if current is not None and current_sales is None:
+            raise ValueError("the cost list changed: pass the current sales lines so every claim is repriced")
+        version = f"v{uuid.uuid4().hex}"
+        if current is not None:
+            _price_and_merge(spark, f"{table_dir}/{version}", cost_raw, current_sales, loads, cutoff, map_root)
+        spark.createDataFrame([(version, fingerprint)], "v string, fp long").write.mode("overwrite").parquet(
+            f"{table_dir}/_current"
+        )
+        current = _claims_version(spark, table_dir)
+    _price_and_merge(spark, f"{table_dir}/{current.v}", cost_raw, lines, loads, cutoff, map_root)
 
 
 def replay_claims(
@@ -163,4 +202,4 @@ def replay_claims(
         batch_loads = loads_in_window(loads, window)
         batch_lines = lines.join(batch_loads.select("load_id"), "load_id", "left_semi")
         merge_claims(spark, table_dir, cost_raw, batch_lines, batch_loads, cutoff)
-    return read_versioned(spark, table_dir).select(*DETAIL_COLUMNS)
+    return read_claims(spark, table_dir).select(*DETAIL_COLUMNS)

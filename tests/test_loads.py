@@ -81,3 +81,24 @@ def test_upload_spanning_batches(spark, frames, tmp_path):
     merge_sales_loads(spark, table, lines.where(lines.line_id == 20), two)
     merge_sales_loads(spark, table, lines.where(lines.line_id == 21), two)
     assert sorted(r.line_id for r in read_versioned(spark, table).collect()) == [20, 21]
+
+
+def test_claims_reprice_when_cost_list_changes(spark, frames, tmp_path):
+    from shortfall.streaming.upserts import merge_claims, read_claims
+
+    lines, loads = frames
+    table = str(tmp_path / "claims")
+    # made-up cost list for the made-up lines
+    cost_a = spark.createDataFrame([(1, "X", "10", None), (2, "Y", "20", None)],
+                                   "cost_row_id bigint, product_name string, purchase_price string, purchase_deal string")
+    cost_b = spark.createDataFrame([(1, "X", "30", None), (2, "Y", "20", None)], cost_a.schema)
+    first = loads.where(loads.load_id.isin(2))
+    merge_claims(spark, table, cost_a, lines.where(lines.load_id == 2), first)
+    assert {r.line_id: r.ec for r in read_claims(spark, table).collect()} == {20: 10.0, 21: 20.0}
+    second = loads.where(loads.load_id == 3)
+    with pytest.raises(ValueError):
+        merge_claims(spark, table, cost_b, lines.where(lines.load_id == 3), second)
+    current = lines.where(lines.load_id == 2)
+    merge_claims(spark, table, cost_b, lines.where(lines.load_id == 3), loads, current_sales=current)
+    got = {r.line_id: r.ec for r in read_claims(spark, table).collect()}
+    assert got == {20: 30.0, 21: 20.0, 30: 30.0, 31: 30.0}
