@@ -271,3 +271,22 @@ def returns_report(detail: DataFrame) -> DataFrame:
             exact_sum(F.col("total_adjustment")).alias("total_adjustment"),
         )
     )
+
+
+def price_drift(detail: DataFrame) -> DataFrame:
+    """Per product and invoice month (UTC): average costs and prices, lines and claims.
+
+    Following a product month by month shows whether a shortfall comes from a
+    rising effective cost or a falling selling price. ``detail`` must carry
+    ``invoice_date``. Averages are unweighted means of the rounded line
+    values; sums are exact.
+    """
+    month = utc_month(F.col("invoice_date")).alias("month")
+    return detail.groupBy("product_name", month).agg(
+        F.count(F.lit(1)).alias("lines"),
+        exact_mean(F.col("ec")).alias("avg_ec"),
+        exact_mean(F.col("esp_with_tax")).alias("avg_esp_with_tax"),
+        exact_mean(F.col("required_sp")).alias("avg_required_sp"),
+        F.count_if(has_claim()).alias("lines_with_adj"),
+        exact_sum(F.col("total_adjustment")).alias("total_adjustment"),
+    )

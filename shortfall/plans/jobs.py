@@ -329,6 +329,11 @@ def monthly_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_claims(wide)
 
 
+def price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    wide = reconcile_tables(spark, data_dir, carry=("invoice_date",)).detail_wide
+    return reports.price_drift(wide)
+
+
 def top_parties_by_claim(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     summary = reports.party_summary(adjustment_detail(spark, data_dir))
     return reports.top_by_claim(summary, "party_name",

@@ -108,3 +108,12 @@ def test_connected_components(spark):
     got = {r.name: r.cluster_id for r in connected_components(nodes, edges).collect()}
     assert got == {"A": "A", "B": "A", "C": "A", "D": "A", "E": "E", "F": "F", "G": "F"}
     assert F is not None
+
+
+def test_price_drift(wide):
+    got = {(r.product_name, r.month.month): r for r in reports.price_drift(wide).collect()}
+    alpha_jan = got[("ALPHA 500", 1)]
+    assert (alpha_jan.lines, alpha_jan.avg_ec, alpha_jan.avg_esp_with_tax, alpha_jan.total_adjustment) == (
+        2, 100.0, 105.0, 210.0)
+    assert got[("BETA SYRUP", 3)].total_adjustment == -21.0
+    assert sum(r.lines for r in got.values()) == 8
