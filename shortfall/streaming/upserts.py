@@ -7,6 +7,7 @@ rebuilt after its inputs were corrected.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,11 +82,11 @@ def update_name_map(
     one, so a crash never leaves a half-written map in use.
     """
     folder = _map_dir(spark, cost, cutoff, root)
-    pointer = f"{folder}/_current"
+    pointer = f"{folder}/_versions"
     names = sales_names.select(F.col("product_name").alias("sales_name")).distinct()
     stored = None
     if _exists(spark, pointer):
-        version = spark.read.parquet(pointer).first()
+        version = spark.read.parquet(pointer).orderBy(F.desc("written_at"), F.desc("v")).first()
         if version is not None and _exists(spark, f"{folder}/{version.v}"):
             stored = spark.read.parquet(f"{folder}/{version.v}")
     if stored is None:
@@ -109,7 +110,11 @@ def update_name_map(
             resolved = kept.unionByName(fresh)
     version = f"v{uuid.uuid4().hex}"
     resolved.write.parquet(f"{folder}/{version}")
-    spark.createDataFrame([(version,)], "v string").write.mode("overwrite").parquet(pointer)
+    # Pointer entries are only ever appended (one small file each), so runs
+    # sharing the map never overwrite each other; readers take the newest.
+    spark.createDataFrame([(version, time.time_ns())], "v string, written_at long").write.mode(
+        "append"
+    ).parquet(pointer)
     return spark.read.parquet(f"{folder}/{version}")
 
 
