@@ -27,6 +27,28 @@ from shortfall.streaming.tables import (
 )
 
 
+# Raw tables are partitioned by a hash bucket of the upload. Copies of a line
+# are identical, so they share their upload and its bucket: to drop lines
+# already seen, a batch reads only the partitions of its own uploads' buckets
+# (at most LOAD_BUCKETS values reach the driver), not the whole history.
+LOAD_BUCKET = "load_bucket"
+LOAD_BUCKETS = 1024
+
+
+def _load_bucket():
+    return F.pmod(F.xxhash64("load_id"), F.lit(LOAD_BUCKETS)).cast("int")
+
+
+def _unseen(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
+    """``rows`` minus lines already stored by other batches, reading only the batch's buckets."""
+    existing = _read_if_exists(spark, table_dir)
+    if existing is None:
+        return rows
+    buckets = [r[0] for r in rows.select(LOAD_BUCKET).distinct().collect()]
+    seen = existing.where(F.col(LOAD_BUCKET).isin(buckets) & (F.col("batch_id") != F.lit(batch_id)))
+    return rows.join(seen.select(LOAD_BUCKET, "line_id"), [LOAD_BUCKET, "line_id"], "left_anti")
+
+
 def _stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
@@ -54,26 +76,25 @@ def ingest_lines(
 
     A batch keeps only lines whose id is not yet in the table (copies within
     the batch are identical and collapse), and is written to its own
-    ``batch_id`` partition with overwrite, so a replayed batch replaces
-    itself instead of appending twice.
+    ``batch_id`` partitions with overwrite, so a replayed batch replaces
+    itself instead of appending twice. Only the upload buckets the batch
+    touches are read to find lines already seen.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct()
-        existing = _read_if_exists(spark, table_dir)
-        if existing is not None:
-            seen = existing.where(F.col("batch_id") != F.lit(batch_id)).select("line_id")
-            rows = rows.join(seen, "line_id", "left_anti")
+        rows = batch.distinct().withColumn(LOAD_BUCKET, _load_bucket()).persist()
         (
-            rows.withColumn("batch_id", F.lit(batch_id))
+            _unseen(spark, rows, table_dir, batch_id)
+            .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy(LOAD_BUCKET, "batch_id")
             .parquet(table_dir)
         )
+        rows.unpersist()
 
     _run(_stream(spark, source_dir, schema, files_per_batch), handle, checkpoint)
-    return spark.read.parquet(table_dir).drop("batch_id")
+    return spark.read.parquet(table_dir).drop("batch_id", LOAD_BUCKET)
 
 
 # Load completeness alerts -------------------------------------------------------
@@ -100,14 +121,11 @@ def track_load_alerts(
     loads_table = f"{state_dir}/loads"
 
     def handle_lines(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("load_id", "line_id").distinct()
-        existing = _read_if_exists(spark, arrivals_dir)
-        if existing is not None:
-            seen = existing.where(F.col("batch_id") != F.lit(batch_id)).select("line_id")
-            rows = rows.join(seen, "line_id", "left_anti")
-        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(arrivals_dir)
+        rows = batch.select("load_id", "line_id").distinct().withColumn(LOAD_BUCKET, _load_bucket()).persist()
+        _unseen(spark, rows, arrivals_dir, batch_id).withColumn("batch_id", F.lit(batch_id)).write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_BUCKET, "batch_id").parquet(arrivals_dir)
+        rows.unpersist()
 
     def handle_loads(batch: DataFrame, batch_id: int) -> None:
         batch.select("load_id", "source_file", "declared_rows").distinct().withColumn(
@@ -125,6 +143,8 @@ def load_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current alerts: uploads whose distinct arrived lines differ from the declared count."""
     loads = spark.read.parquet(f"{state_dir}/loads").drop("batch_id").distinct()
     arrivals = _read_if_exists(spark, f"{state_dir}/arrivals")
+    if arrivals is not None:
+        arrivals = arrivals.drop(LOAD_BUCKET)
     if arrivals is None:
         counts = loads.select("load_id", F.lit(0).cast("long").alias("arrived_rows")).limit(0)
     else:
