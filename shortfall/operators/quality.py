@@ -29,10 +29,13 @@ def normalized_names(cost_raw: DataFrame, sales_raw: DataFrame) -> DataFrame:
 
 
 def number_readings(cost_raw: DataFrame, sales_raw: DataFrame) -> DataFrame:
-    """Every distinct raw number text (null once) with its coerced value and validity."""
-    texts = cost_raw.select(F.col("purchase_price").alias("raw_value"))
-    for c in NUMBER_COLUMNS:
-        texts = texts.unionByName(sales_raw.select(F.col(c).alias("raw_value")))
+    """Every distinct raw number text (null once) with its coerced value and validity.
+
+    The sales lines are read once: their three number columns are unpivoted
+    into one column before the distinct.
+    """
+    sales_texts = sales_raw.select(F.explode(F.array(*[F.col(c) for c in NUMBER_COLUMNS])).alias("raw_value"))
+    texts = cost_raw.select(F.col("purchase_price").alias("raw_value")).unionByName(sales_texts)
     return texts.distinct().select(
         "raw_value",
         coerce_number(F.col("raw_value")).alias("value"),
@@ -60,24 +63,38 @@ def quarantine(sales_raw: DataFrame) -> DataFrame:
 
 
 def coercion_report(cost_raw: DataFrame, sales_raw: DataFrame) -> DataFrame:
-    """Per numeric column: values examined, missing, invalid, read as zero, negative."""
-
-    def summarize(df: DataFrame, c: str) -> DataFrame:
-        v = coerce_number(F.col(c))
-        blank = is_blank(F.col(c))
-        return df.agg(
-            F.lit(c).alias("column"),
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(blank).alias("missing"),
-            F.count_if(~blank & ~is_plain_number(F.col(c))).alias("invalid"),
-            F.count_if(v == 0).alias("zero"),
-            F.count_if(v < 0).alias("negative"),
-        )
-
-    out = summarize(cost_raw, "purchase_price")
-    for c in NUMBER_COLUMNS:
-        out = out.unionByName(summarize(sales_raw, c))
-    return out
+    """Per numeric column: values examined, missing, invalid, read as zero, negative.
+
+    One aggregate pass over the cost list and one over the sales lines; the
+    sales counters of the three columns come out of the same pass.
+    """
+
+    def counters(df: DataFrame, cols) -> DataFrame:
+        aggs = []
+        for c in cols:
+            v = coerce_number(F.col(c))
+            blank = is_blank(F.col(c))
+            aggs += [
+                F.count(F.lit(1)).alias(f"{c}__rows"),
+                F.count_if(blank).alias(f"{c}__missing"),
+                F.count_if(~blank & ~is_plain_number(F.col(c))).alias(f"{c}__invalid"),
+                F.count_if(v == 0).alias(f"{c}__zero"),
+                F.count_if(v < 0).alias(f"{c}__negative"),
+            ]
+        row = df.agg(*aggs)
+        return row.select(
+            F.explode(
+                F.array(*[
+                    F.struct(
+                        F.lit(c).alias("column"),
+                        *[F.col(f"{c}__{k}").alias(k) for k in ("rows", "missing", "invalid", "zero", "negative")],
+                    )
+                    for c in cols
+                ])
+            ).alias("r")
+        ).select("r.*")
+
+    return counters(cost_raw, ["purchase_price"]).unionByName(counters(sales_raw, list(NUMBER_COLUMNS)))
 
 
 def deal_parse_report(cost_raw: DataFrame) -> DataFrame:
