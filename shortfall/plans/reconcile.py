@@ -17,16 +17,12 @@ from pyspark.sql import functions as F
 
 from shortfall.functions.pricing import DEFAULT_MARKUP, DEFAULT_TAX_RATE
 from shortfall.functions.similarity import DEFAULT_CUTOFF
-from shortfall.operators.conform import conform_cost, conform_sales
 from shortfall.functions.text import clean_key
+from shortfall.operators.conform import conform_cost, conform_sales
 from shortfall.operators.loads import current_lines, current_loads
-from shortfall.session import materialize
-from shortfall.operators.matching import (
-    corrections_from_resolution,
-    name_resolution,
-    unmatched_from_resolution,
-)
+from shortfall.operators.matching import corrections_from_resolution, unmatched_from_resolution
 from shortfall.operators.pricing import DETAIL_COLUMNS, price_lines, price_table
+from shortfall.session import materialize
 from shortfall.sources.tables import REQUIRED_SALES_COLUMNS, read_inputs
 
 

@@ -6,7 +6,6 @@ import random
 from difflib import SequenceMatcher
 
 import pytest
-from pyspark.sql import functions as F
 
 from shortfall.operators.approximate import lsh_candidates
 from shortfall.operators.matching import fuzzy_candidates, similar_pairs
@@ -112,4 +111,3 @@ def test_no_python_stage_before_the_bounds(spark):
     plan = fuzzy_candidates(_names_df(spark, ["ALPA 500"]), cost)._jdf.queryExecution().executedPlan().toString()
     head, _, tail = plan.partition("ArrowEvalPython")
     assert "array_intersect" in tail and "array_intersect" not in head
-    assert F is not None

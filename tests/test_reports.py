@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from shortfall.operators import quality, reports
 from shortfall.operators.approximate import claim_quantiles, heavy_hitters, sampled_claim_total
@@ -107,7 +106,6 @@ def test_connected_components(spark):
     edges = spark.createDataFrame([("B", "C"), ("D", "C"), ("A", "D"), ("F", "G")], "src string, dst string")
     got = {r.name: r.cluster_id for r in connected_components(nodes, edges).collect()}
     assert got == {"A": "A", "B": "A", "C": "A", "D": "A", "E": "E", "F": "F", "G": "F"}
-    assert F is not None
 
 
 def test_price_drift(wide):
