@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shortfall.session import materialize
 
 
-def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``node, label`` for each of ``nodes``; ``links`` has pairs ``a, b`` of them.
+def connected(links: DataFrame) -> DataFrame:
+    """``node, label`` for each node of ``links``, which has pairs ``a, b``.
 
     In each round a node takes the least label around it, so does the node
     that its label names, and then every node takes its label's label. Paths
@@ -18,7 +18,8 @@ def connected(nodes: DataFrame, links: DataFrame) -> DataFrame:
     aggregates of narrow rows.
     """
     ways = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
+    # A node starts with the least of itself and its neighbours: for a star, that is the answer.
+    labels = materialize(ways.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("label")))
     while True:
         offers = (
             ways.join(labels.toDF("a", "offered"), "a").join(labels.toDF("b", "named"), "b")

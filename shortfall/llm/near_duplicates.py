@@ -12,11 +12,12 @@ bucket: with ``BANDS`` bands of ``ROWS`` places, two sets with a similarity of
 0.75 share one with a chance of 0.999998. Documents with equal sets count as
 one from then on, so exact copies cost nothing more.
 
-No bucket emits all its pairs. Members are compared on their full sets with the
-bucket's hub, the member that shares most buckets, which ties a group of copies
-to its original. Members of small buckets that stay apart are then compared
-with each other. In larger ones further hubs follow, as long as they link
-anything new.
+No bucket emits all its pairs. Members are first compared on their full sets
+with the bucket's hub, the member that shares most buckets, which ties a group
+of copies to its original. Pairs that stay apart are compared directly in small
+buckets. In large ones, two texts that are not both close to the hub can only be
+close to each other if they share an edit (a shingle that the hub lacks) or are
+shorter than the hub: only such pairs are compared further.
 
 Documents without words are linked with nothing. Repeated rows are copies.
 """
@@ -24,6 +25,7 @@ Documents without words are linked with nothing. Repeated rows are copies.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +90,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, row = batch.column(0), 0
         sets = shingle_sets(batch.column(1))
-        while part := [s for s, _ in zip(sets, range(1000))]:
+        while part := list(islice(sets, 1000)):
             full = [i for i, s in enumerate(part) if len(s)]
             keys = np.zeros((len(part), BANDS), np.int64)
             if full:
@@ -118,26 +120,50 @@ def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return materialize(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(read, "node long, shingles array<long>"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a, b``) whose full sets are similar enough."""
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return materialize(
-        pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-        .withColumn("both", both)
-        .where(100 * F.col("both") >= SIMILAR_PERCENT * (F.size("of_a") + F.size("of_b") - F.col("both")))
-        .select("a", "b")
-    )
+def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Adds to pairs ``hub, node, large`` how many shingles they have and share, and a large bucket's edits."""
+    edits = F.when(F.col("large"), F.array_except("of_node", "of_hub"))
+    compared = pairs.join(sets.toDF("node", "of_node"), "node").join(sets.toDF("hub", "of_hub"), "hub")
+    return materialize(compared.select(
+        "hub", "node", F.size("of_hub").alias("in_hub"), F.size("of_node").alias("in_node"),
+        F.size(F.array_intersect("of_node", "of_hub")).alias("both"), edits.alias("edits"),
+    ))
+
 
+def _links(compared: DataFrame) -> DataFrame:
+    either = F.col("in_hub") + F.col("in_node") - F.col("both")
+    return compared.where(100 * F.col("both") >= SIMILAR_PERCENT * either).select(F.col("hub").alias("a"), F.col("node").alias("b"))
 
-def _with_hubs(members: DataFrame, order: object) -> DataFrame:
-    """Pairs of each bucket's first member in ``order`` with the others of other groups."""
-    hubs = members.groupBy("bucket").agg(F.max(F.struct(order, "node", "label")).alias("hub"))
+
+def _with_hubs(members: DataFrame, order: str) -> DataFrame:
+    """Each bucket's member that is greatest in ``order``, paired with those of other groups."""
+    hubs = members.groupBy("bucket").agg(F.max(F.struct(order, "node", "label")).alias("first"))
     return (
-        members.join(hubs, "bucket").where(F.col("label") != F.col("hub.label"))
-        .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
+        members.join(hubs, "bucket").where(F.col("label") != F.col("first.label"))
+        .groupBy(F.col("first.node").alias("hub"), "node").agg(F.max(F.col("size") > SMALL_BUCKET).alias("large"))
     )
 
 
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of different groups in small buckets."""
+    few = members.where(F.col("size") <= SMALL_BUCKET)
+    other = few.select("bucket", F.col("node").alias("hub"), F.col("label").alias("other"))
+    return few.join(other, "bucket").where((F.col("node") < F.col("hub")) & (F.col("label") != F.col("other"))).select("hub", "node")
+
+
+def _shorter_pairs(compared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs around one hub that could be similar without a shared edit: both share enough with the hub."""
+    known = compared.where("large").select("hub", "node", "in_node", "both").join(labels, "node", "left").withColumn(
+        "label", F.coalesce("label", "node"))
+    reach = F.floor(F.col("both") * (100 + SIMILAR_PERCENT) / SIMILAR_PERCENT)  # most that both sizes may add up to
+    one = known.select(F.col("hub").alias("around"), "node", "in_node", "label", reach.alias("reach"))
+    two = one.toDF("around", "hub", "in_hub", "other", "far")
+    total = F.col("in_node") + F.col("in_hub")
+    return one.join(two, "around").where(
+        (F.col("node") < F.col("hub")) & (F.col("label") != F.col("other")) & (total <= F.least("reach", "far"))
+    ).select("hub", "node")
+
+
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """``bucket, node, size, shared`` for buckets with two members or more."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
@@ -147,32 +173,25 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def similarity_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, label``: for each node in a bucket with others, the least node it is linked with."""
+    """``node, label`` of the nodes that are linked with others; the label is the group's least node."""
     buckets = _shared_buckets(nodes)
-    ids = materialize(buckets.select("node").distinct())
-    sets = _sets_of(docs, ids)
-    links = _similar(_with_hubs(buckets.withColumn("label", F.col("node")), F.col("shared")), sets)
-    labels = connected(ids, links)
-    small, turn = True, 0
-    while True:
-        turn += 1
-        labelled = buckets.join(labels, "node")
-        apart = labelled.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
-        open_ = materialize(labelled.join(apart.select("bucket"), "bucket"))
-        pairs = _with_hubs(open_.where(F.col("size") > SMALL_BUCKET), F.xxhash64("node", F.lit(turn)))
-        if small:
-            few = open_.where(F.col("size") <= SMALL_BUCKET)
-            other = few.select("bucket", F.col("node").alias("b"), F.col("label").alias("other"))
-            pairs = pairs.union(
-                few.join(other, "bucket").where((F.col("node") < F.col("b")) & (F.col("label") != F.col("other")))
-                .select(F.col("node").alias("a"), "b")
-            ).distinct()
-            small = False
-        found = _similar(pairs, sets)
-        if found.isEmpty():
-            return labels
-        links = materialize(links.union(found))
-        labels = connected(ids, links)
+    sets = _sets_of(docs, buckets.select("node").distinct())
+    compared = _compare(_with_hubs(buckets.withColumn("label", F.col("node")), "shared"), sets)
+    labels = connected(_links(compared))
+    compared = compared.withColumn("large", F.col("edits").isNotNull())
+
+    edits = compared.where("large").select("node", F.explode("edits").alias("edit"), "hub")
+    edits = edits.select(F.xxhash64("hub", "edit").alias("bucket"), "node")
+    shared = edits.join(edits.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1), "bucket")
+    members = materialize(
+        buckets.where(F.col("size") <= SMALL_BUCKET).select("bucket", "node", "size").union(shared.select("bucket", "node", "size"))
+        .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    )
+    pairs = _all_pairs(members).union(_shorter_pairs(compared, labels)).union(
+        _with_hubs(members.where(F.col("size") > SMALL_BUCKET), "size").select("hub", "node")
+    )
+    more = _links(_compare(pairs.distinct().withColumn("large", F.lit(False)), sets))
+    return connected(_links(compared).union(more))
 
 
 def group_duplicates(docs: DataFrame) -> DataFrame:

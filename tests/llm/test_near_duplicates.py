@@ -60,6 +60,12 @@ def test_sketches_estimate_similarity():
         assert (one != np.uint64(2**64 - 1)).all()
 
 
+def test_many_rows_in_one_task_keep_their_ids(make_docs):
+    rows = [(i, f"text {i % 1500}", None) for i in range(3000)]
+    found = group_duplicates(make_docs(rows).coalesce(1)).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 1500 for i in range(3000)}
+
+
 def test_no_documents(make_docs):
     assert group_duplicates(make_docs([])).count() == 0
     assert group_duplicates(make_docs([(1, None, "a"), (2, "", "a")])).where("kept").count() == 2
