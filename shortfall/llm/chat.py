@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortfall.llm.batches import map_batches
+
 START, END = "<|im_start|>", "<|im_end|>"
 #: What follows the first character of a control string, after any backslashes put there.
 _REST = r"(?=\\*(?:\||/?s>|</?SYS>>|/?INST\]))"
@@ -122,7 +124,7 @@ def format_conversations(events: DataFrame) -> DataFrame:
         .repartition("conversation")
         .sortWithinPartitions("conversation", "sequence", "kind", "role", "text")
         .drop("sequence")
-        .mapInArrow(_format_batches, FORMATTED_SCHEMA)
+        .transform(map_batches, _format_batches, FORMATTED_SCHEMA)
     )
 
 
@@ -159,6 +161,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     ``turns_sha256`` covers role, line end, text and line end of each turn;
     ``loss_chars`` and ``loss_sha256`` cover the texts to learn from.
     """
-    return formatted.select("conversation", "formatted", "loss_spans").mapInArrow(
+    return formatted.select("conversation", "formatted", "loss_spans").transform(
+        map_batches,
         _read_back, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shortfall.llm.batches import map_batches
 from shortfall.llm.bitmaps import bitmap, may_hold
 from shortfall.llm.words import ALPHANUMERIC, LOWER, Block, blocks, mix, windows
 from shortfall.session import materialize
@@ -99,7 +100,7 @@ def _words(block: Block, base: int, first: int, end: int) -> list[str]:
 def item_fingerprints(items: DataFrame, span: int = SPAN, gram: int = GRAM) -> DataFrame:
     """``item_id, n_words, prints`` of benchmark items (``item_id, text``), written once."""
     read = items.select(F.col("item_id").cast("string"), "text").distinct()
-    found = read.mapInArrow(lambda b: _fingerprints(b, span, gram, None, None), _FOUND)
+    found = read.transform(map_batches, lambda b: _fingerprints(b, span, gram, None, None), _FOUND)
     return materialize(found.withColumnRenamed("id", "item_id"))
 
 
@@ -125,7 +126,7 @@ def contaminated_spans(docs: DataFrame, items: DataFrame, span: int = SPAN, gram
     shared = docs.sparkSession.sparkContext.broadcast(bitmap(item_prints.select("print")))
     scanned = materialize(
         docs.select(F.col("doc_id").cast("string").alias("id"), "text")
-        .mapInArrow(lambda b: _fingerprints(b, span, gram, sizes, shared.value), _FOUND)
+        .transform(map_batches, lambda b: _fingerprints(b, span, gram, sizes, shared.value), _FOUND)
         .withColumn("doc_id", F.col("id").cast(docs.schema["doc_id"].dataType)).drop("id")
     )
     hits = (

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shortfall.llm.batches import map_batches
+
 UNDETERMINED = "und"
 WORD_START = "▁"
 MAX_PIECE = 6
@@ -40,8 +42,8 @@ _UNKNOWN_LETTER = 1e-7
 #: Share of a text's words that may be quotations from any language; one odd word then can't decide.
 QUOTED = 0.1
 #: Words kept with their scores by a task before it starts afresh.
-_CACHED = 400_000
-_TEXT_CHARS = 1 << 20
+_CACHED = 200_000
+_TEXT_CHARS = 1 << 18
 
 
 class Model(NamedTuple):
@@ -198,7 +200,7 @@ def train(labelled: DataFrame, pieces: list[str], sample_per_language: int = 400
             piece, lang = np.nonzero(total)
             yield pa.record_batch({"piece": piece, "lang": lang, "n": total[piece, lang]})
 
-        expected = words.mapInArrow(expect, "piece long, lang long, n double").groupBy("piece", "lang").agg(F.sum("n").alias("n"))
+        expected = words.transform(map_batches, expect, "piece long, lang long, n double").groupBy("piece", "lang").agg(F.sum("n").alias("n"))
         counts = np.zeros_like(chances)
         for row in expected.toLocalIterator():
             counts[row.piece, row.lang] = row.n
@@ -283,7 +285,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*batch.schema.names, *extra.names])
 
     schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return docs.mapInArrow(predict, schema)
+    return docs.transform(map_batches, predict, schema)
 
 
 def default_vocabulary(folder: str | None = None) -> list[str]:

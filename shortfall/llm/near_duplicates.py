@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortfall.llm.batches import map_batches
 from shortfall.llm.bitmaps import bitmap, may_hold
 from shortfall.llm.components import connected
 from shortfall.llm.words import SPACED, blocks, mix, windows
@@ -117,7 +118,7 @@ def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 yield pa.record_batch({"node": batch.column(0), "shingles": pa.ListArray.from_arrays(ends, np.concatenate(sets))})
 
-    return materialize(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(read, "node long, shingles array<long>"))
+    return materialize(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").transform(map_batches, read, "node long, shingles array<long>"))
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -199,7 +200,8 @@ def group_duplicates(docs: DataFrame) -> DataFrame:
 
     ``component_id`` is the least ``doc_id`` of the group; that document is kept.
     """
-    signed = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    signed = materialize(docs.select(F.col("doc_id").cast("long"), "text").transform(
+        map_batches,
         _sign, "doc_id long, n_shingles long, sum long, mixed long, bands array<long>"
     ))
     same_set = ["n_shingles", "sum", "mixed"]

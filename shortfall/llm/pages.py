@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shortfall.llm.batches import map_batches
 from shortfall.session import materialize
 
 _TOKEN = re.compile(
@@ -197,7 +198,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``host, wrapper, kept``: each host's wrapper and the slots that hold its articles."""
     read = materialize(
         pages.select(host_of(F.col("url")).alias("host"), "html")
-        .mapInArrow(_outlines, "host string, outline string, slots array<struct<slot:string,text:string>>")
+        .transform(map_batches, _outlines, "host string, outline string, slots array<struct<slot:string,text:string>>")
         .withColumn("slots", F.transform("slots", lambda s: F.struct(s["slot"].alias("slot"), F.xxhash64(s["text"]).alias("text"))))
     )
     outlines = read.groupBy("host", "outline").agg(F.count(F.lit(1)).alias("pages"))
@@ -237,4 +238,4 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     joined = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(wrappers, "host", "left")
     schema = T.StructType([pages.schema["page_id"], pages.schema["url"], T.StructField("text", T.StringType())])
-    return joined.select("page_id", "url", "html", "kept").mapInArrow(extract, schema)
+    return joined.select("page_id", "url", "html", "kept").transform(map_batches, extract, schema)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shortfall.llm.batches import map_batches
 from shortfall.llm.words import SPACED, Block, blocks, byte_class, windows
 from shortfall.session import materialize
 
@@ -113,7 +114,7 @@ def host_rates(judged: DataFrame) -> DataFrame:
 def judge(docs: DataFrame, host: str = "source", host_limit: float = HOST_LIMIT) -> DataFrame:
     """``doc_id, host``, the counts, ``base_failed`` and ``kept`` for every document."""
     schema = T.StructType([docs.schema["doc_id"], T.StructField("host", T.StringType()), *(T.StructField(c, T.LongType()) for c in COUNTS)])
-    counted = docs.select("doc_id", F.col(host).cast("string").alias("host"), "text").mapInArrow(_count_batches, schema)
+    counted = docs.select("doc_id", F.col(host).cast("string").alias("host"), "text").transform(map_batches, _count_batches, schema)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     judged = materialize(counted.withColumn("base_failed", failed))
     over = (F.col("rate") > host_limit) & (F.col("failed") > host_limit * F.col("documents"))

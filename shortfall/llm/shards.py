@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shortfall.llm.batches import map_batches
 from shortfall.llm.words import mix
 from shortfall.session import materialize
 
@@ -73,7 +74,8 @@ def encode_sequences(docs: DataFrame, ranks: dict[bytes, int], length: int = SEQ
         if rows:
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return docs.where(F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    return docs.where(F.col("text").isNotNull()).select(F.col("doc_id").cast("long"), "text").transform(
+        map_batches,
         cut, "doc_id long, piece int, n_tokens int, tokens binary"
     )
 
@@ -158,7 +160,7 @@ def training_shards(docs: DataFrame, ranks: dict[bytes, int], key: int = 1, leng
     return (
         placed.withColumn("shard", F.expr(f"slot div {int(shard_sequences)}"))
         .repartitionByRange("shard").sortWithinPartitions("slot").drop("shard")
-        .mapInArrow(_pack(shard_sequences), SHARD_SCHEMA)
+        .transform(map_batches, _pack(shard_sequences), SHARD_SCHEMA)
     )
 
 
