@@ -122,8 +122,14 @@ def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Adds to pairs ``hub, node, large`` how many shingles they have and share, and a large bucket's edits."""
-    edits = F.when(F.col("large"), F.array_except("of_node", "of_hub"))
+    """Adds to pairs ``hub, node, large`` how many shingles they have and share, and a large bucket's edits.
+
+    A text with many edits must share more than the surplus over a quarter of
+    its shingles with a similar one. The first quarter, in the order of the
+    hashes, then has a shared edit too, so no more are listed.
+    """
+    quarter = F.floor(F.size("of_node") * (100 - SIMILAR_PERCENT) / 100).cast("int") + 1
+    edits = F.when(F.col("large"), F.slice(F.array_except("of_node", "of_hub"), F.lit(1), quarter))
     compared = pairs.join(sets.toDF("node", "of_node"), "node").join(sets.toDF("hub", "of_hub"), "hub")
     return materialize(compared.select(
         "hub", "node", F.size("of_hub").alias("in_hub"), F.size("of_node").alias("in_node"),
