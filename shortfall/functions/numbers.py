@@ -20,6 +20,9 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Fixed-point scale of every rounded money or quantity figure: 4 decimals.
 SCALE = 10000.0
 
+# From here on, doubles have no decimals left and sums of them are not exact anyway.
+HUGE = 1e22
+
 
 def parsed_number(c: Column) -> Column:
     """The value of a plain-number text, else null (also null for overflow to infinity)."""
@@ -52,17 +55,30 @@ def round4(c: Column) -> Column:
 
 
 def ten_thousandths(c: Column) -> Column:
-    """A 4-decimal value as an exact whole number of ten-thousandths."""
-    return F.rint(c * F.lit(SCALE)).cast("long")
+    """A 4-decimal value as an exact whole number of ten-thousandths; null for a huge value."""
+    return F.when(~is_huge(c), F.rint(c * F.lit(SCALE))).cast("decimal(28,0)")
+
+
+def is_huge(c: Column) -> Column:
+    """True for values too large to be summed exactly, infinite ones included."""
+    return ~(F.abs(c) < F.lit(HUGE))
+
+
+def huge_part(c: Column) -> Column:
+    """The value if it is huge, else 0: what sums of ``ten_thousandths`` leave out."""
+    return F.when(is_huge(c), c).otherwise(F.lit(0.0))
 
 
 def exact_sum(c: Column) -> Column:
     """Sum of 4-decimal values that does not depend on partitioning or order.
 
-    The rounded values are summed as whole ten-thousandths in 64-bit integers
-    and scaled back once; nulls are skipped and an empty sum is 0.
+    The rounded values are summed as whole ten-thousandths in decimals and
+    scaled back once; nulls are skipped and an empty sum is 0. Huge values
+    (``HUGE`` and more, such as products of mistyped numbers) are added as
+    doubles, so one of them cannot stop a report.
     """
-    return F.coalesce(F.sum(ten_thousandths(c)), F.lit(0)).cast("double") / F.lit(SCALE)
+    exact = F.coalesce(F.sum(ten_thousandths(c)), F.lit(0)).cast("double") / F.lit(SCALE)
+    return exact + F.coalesce(F.sum(huge_part(c)), F.lit(0.0))
 
 
 def exact_sum_where(cond: Column, c: Column) -> Column:
@@ -72,5 +88,4 @@ def exact_sum_where(cond: Column, c: Column) -> Column:
 
 def exact_mean(c: Column) -> Column:
     """Unweighted mean of 4-decimal values, nulls skipped; null when all are null."""
-    total = F.sum(ten_thousandths(c)).cast("double") / F.lit(SCALE)
-    return total / F.count(c)
+    return F.when(F.count(c) > 0, exact_sum(c) / F.nullif(F.count(c), F.lit(0)))

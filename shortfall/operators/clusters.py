@@ -1,51 +1,23 @@
-"""Connected components of a name-similarity graph (families of spellings).
-
-Labels start as each node's own name and repeatedly take the smallest label
-of any neighbour, until no label changes; the final label of a node is the
-smallest name in its component. Each round is a join and a partial-then-final
-``min`` aggregate, and its result is written to the shared checkpoint folder
-so the lineage stays one round deep however many rounds a long chain of typos
-needs.
-"""
+"""Families of spellings: connected components of a name-similarity graph."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortfall.session import materialize
+from shortfall.operators.components import connected
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``name, cluster_id`` for every node; ``cluster_id`` is the smallest name in its component.
 
     ``nodes`` has a column ``name``; ``edges`` has ``src`` and ``dst`` (either
     direction is enough). Names with no edge are their own cluster.
     """
-    links = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    links = materialize(links)
-    labels = materialize(nodes.select("name", F.col("name").alias("label")).distinct())
-    for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("name", "src"), "src").select(
-            F.col("dst").alias("name"), "label"
-        )
-        updated = materialize(
-            labels.unionByName(offered).groupBy("name").agg(F.min("label").alias("label"))
-        )
-        changed = (
-            updated.alias("n").join(labels.alias("o"), "name")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels.select("name", F.col("label").alias("cluster_id"))
+    labels = connected(edges.toDF("a", "b")).withColumnRenamed("node", "name")
+    return nodes.select("name").distinct().join(labels, "name", "left").select(
+        "name", F.coalesce("label", "name").alias("cluster_id")
+    )
 
 
 def name_clusters(cost_names: DataFrame, sales_names: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -140,8 +140,15 @@ def input_preview(spark: SparkSession, data_dir: str, rows: int = 60) -> DataFra
     )
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine(_current_raw(spark, data_dir, ["line_id", *REQUIRED_SALES_COLUMNS]))
+def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the quarantine, each line with its reasons, as a dataset; returns it read back.
+
+    Pricing reads the sales lines themselves, so quarantined lines still count there.
+    """
+    bad = quality.quarantine(_current_raw(spark, data_dir, ["line_id", *REQUIRED_SALES_COLUMNS]))
+    out_dir = out_dir or publish.fresh_output_dir(spark, "quarantine")
+    bad.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def coercion_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,8 +434,8 @@ SALES_HEADERS = {
     "Party Name": "party_name", "Product Name": "product_name", "Quantity": "quantity",
     "Free Qty": "free_qty", "Selling Price": "selling_price",
 }
-# Sheet rows fit in 20 bits (a sheet has at most 1,048,576 rows).
-_ROW_BITS = 20
+# A sheet's last row is 1,048,576, which takes 21 bits.
+_ROW_BITS = 21
 
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

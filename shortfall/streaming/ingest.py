@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shortfall.functions.numbers import SCALE, ten_thousandths
+from shortfall.functions.numbers import SCALE, huge_part, ten_thousandths
 from shortfall.operators.pricing import DETAIL_COLUMNS
+from shortfall.session import materialize
 from shortfall.streaming.tables import (
     VERSION_COLUMNS,
     _exists,
@@ -177,16 +178,21 @@ def stream_party_claims(
     Then only the touched files' per-customer contributions are recomputed
     and merged, and the totals are the sum of the contributions, so a batch
     never rescans the whole claims table.
+
+    Lines may land before their upload is in ``loads``. They are kept and
+    priced by the first run whose ``loads`` has it. Each run also starts by
+    retracting files of which ``loads`` now has a newer upload, even one that
+    brings no lines.
     """
     from shortfall.plans.reconcile import reconcile
 
     claims_dir = f"{state_dir}/claims"
     parts_dir = f"{state_dir}/contributions"
+    early_dir = f"{state_dir}/early_lines"
     versions = loads.select("source_file", "load_id", F.col("loaded_at").alias("load_loaded_at"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def price(batch: DataFrame, touched: DataFrame) -> None:
         lines = with_load_versions(batch.distinct(), loads)
-        touched = lines.select("source_file").distinct()
         # Every known upload of a touched file competes, so the latest one wins
         # even before (or without) its own lines arriving.
         file_versions = versions.join(touched, "source_file", "left_semi")
@@ -200,9 +206,28 @@ def stream_party_claims(
             F.sum("quantity").alias("total_qty"),
             F.coalesce(F.sum(ten_thousandths(F.col("total_adjustment"))), F.lit(0)).alias("adj_units"),
             F.coalesce(F.sum(ten_thousandths(F.col("adj_qty_strips"))), F.lit(0)).alias("strip_units"),
+            F.coalesce(F.sum(huge_part(F.col("total_adjustment"))), F.lit(0.0)).alias("huge_adj"),
+            F.coalesce(F.sum(huge_part(F.col("adj_qty_strips"))), F.lit(0.0)).alias("huge_strips"),
         )
         merge_file_versions(spark, parts_dir, parts, file_versions, whole_uploads=True)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.join(loads, "load_id", "left_anti").select(*lines_schema.names).withColumn(
+            "batch_id", F.lit(batch_id)
+        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(early_dir)
+        price(batch, batch.join(loads, "load_id", "left_semi").select("source_file").distinct())
+
+    stored = read_versioned(spark, claims_dir)
+    if stored is not None:
+        early = spark.read.schema(lines_schema).parquet(early_dir) if _exists(spark, early_dir) else None
+        early = spark.createDataFrame([], lines_schema) if early is None else early.select(*lines_schema.names)
+        early = materialize(early.join(loads, "load_id", "left_semi"))
+        newest = versions.groupBy("source_file").agg(F.max(F.struct("load_loaded_at", "load_id")).alias("w"))
+        outdated = stored.select("source_file", "load_id").distinct().join(newest, "source_file").where(
+            F.col("load_id") != F.col("w.load_id"))
+        touched = materialize(outdated.select("source_file").union(early.select("source_file")).distinct())
+        if not touched.isEmpty():
+            price(early, touched)
     _run(_stream(spark, lines_dir, lines_schema, files_per_batch), handle, checkpoint)
     return party_totals(spark, state_dir)
 
@@ -216,8 +241,8 @@ def party_totals(spark: SparkSession, state_dir: str) -> DataFrame:
             F.sum("lines").alias("lines"),
             F.sum("lines_with_adj").alias("lines_with_adj"),
             F.sum("total_qty").alias("total_qty"),
-            (F.sum("adj_units").cast("double") / F.lit(SCALE)).alias("total_adjustment"),
-            (F.sum("strip_units").cast("double") / F.lit(SCALE)).alias("total_strips"),
+            (F.sum("adj_units").cast("double") / F.lit(SCALE) + F.sum("huge_adj")).alias("total_adjustment"),
+            (F.sum("strip_units").cast("double") / F.lit(SCALE) + F.sum("huge_strips")).alias("total_strips"),
         )
         .orderBy(F.desc("total_adjustment"), F.asc("party_name"))
     )

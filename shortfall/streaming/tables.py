@@ -5,16 +5,16 @@ Rows of a file-versioned table carry the upload they came from
 makes each touched file's latest upload the only one stored for it: older
 uploads of the file are deleted, and a stale upload arriving late is ignored.
 
-Rows are stored in Parquet partitions by a hash bucket of ``source_file``.
-A merge rewrites only the buckets of files whose current upload changed:
-their new contents are first written to a staging folder, then swapped in
-with dynamic partition overwrite. Because a merge removes every stored row
-of a file's older uploads and keeps rows as a set, applying a batch twice, or
-again after a crash between the two writes, gives the same table.
+Rows are stored by a hash bucket of ``source_file``. A merge writes the buckets
+of files whose current upload changed anew, into a folder of its own, and then
+appends to a small list which version of each bucket counts. Nothing stored is
+overwritten: a merge that stops half-way changes nothing, and readers always see
+a whole table. Applying a batch twice gives the same table.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,18 +34,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created in the same merge."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def read_versioned(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    path = f"{table_dir}/rows"
-    if not _exists(spark, path):
+    """The table's current rows, or None before its first merge."""
+    if not _exists(spark, f"{table_dir}/versions"):
         return None
-    return spark.read.parquet(path).where(F.col("source_file").isNotNull())
+    newest = F.max_by("version", "written_at").alias("version")
+    buckets = spark.read.parquet(f"{table_dir}/versions").groupBy(BUCKET).agg(newest).collect()
+    paths = [f"{table_dir}/rows/version={b.version}/{BUCKET}={b[BUCKET]}" for b in buckets]
+    rows = spark.read.option("basePath", f"{table_dir}/rows").parquet(*paths)
+    return rows.drop("version").where(F.col("source_file").isNotNull())
 
 
 def merge_file_versions(
@@ -88,9 +85,8 @@ def merge_file_versions(
     new_rows = rows.join(
         winners.select("source_file", F.col("win_load").alias("load_id")), ["source_file", "load_id"], "left_semi"
     )
-    staging = f"{table_dir}/_staging/{uuid.uuid4().hex}"
     # One placeholder row per rewritten bucket, so a bucket left with no rows
-    # is still overwritten, and one in bucket -1 on every merge, so the table
+    # still has a version, and one in bucket -1 on every merge, so the table
     # carries its schema even before any upload has rows. Readers skip rows
     # without a source file.
     hit = replaced.select(file_bucket(buckets).alias(BUCKET)).distinct().unionByName(
@@ -114,16 +110,12 @@ def merge_file_versions(
     # Rows delivered twice (or a batch applied again) are identical copies.
     contents = contents.distinct()
     contents = contents.unionByName(placeholders.select(*contents.columns))
-    contents.write.partitionBy(BUCKET).parquet(staging)
-    (
-        # The schema is given so a batch that changes nothing (an empty staging folder) still reads.
-        spark.read.schema(contents.schema).parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(f"{table_dir}/rows")
-    )
-    _delete_own(spark, staging)
+    version = f"v{uuid.uuid4().hex}"
+    contents.write.partitionBy(BUCKET).parquet(f"{table_dir}/rows/version={version}")
+    # One small file at once: until it is there, the earlier versions count.
+    hit.distinct().select(
+        BUCKET, F.lit(version).alias("version"), F.lit(time.time_ns()).alias("written_at")
+    ).coalesce(1).write.mode("append").parquet(f"{table_dir}/versions")
 
 
 def with_load_versions(lines: DataFrame, loads: DataFrame) -> DataFrame:

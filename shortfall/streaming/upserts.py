@@ -18,7 +18,7 @@ from shortfall.operators.conform import conform_cost
 from shortfall.operators.loads import dedupe_lines
 from shortfall.operators.matching import name_resolution
 from shortfall.operators.pricing import DETAIL_COLUMNS
-from shortfall.session import checkpoint_dir
+from shortfall.session import checkpoint_dir, materialize
 from shortfall.streaming.tables import (
     VERSION_COLUMNS,
     _exists,
@@ -77,9 +77,10 @@ def update_name_map(
 
     The map lives in a folder keyed by the cost list's fingerprint (and the
     cutoff), so a changed cost list starts a new map and every name is scored
-    again. Names no longer among ``sales_names`` are dropped from the new
-    version. Versions are written whole, then a pointer names the current
-    one, so a crash never leaves a half-written map in use.
+    again. The map keeps every name it has met; the result has those asked
+    for. Versions are written whole, then a pointer names the current one, so a
+    crash never leaves a half-written map in use. Without a new name, nothing
+    is written.
     """
     folder = _map_dir(spark, cost, cutoff, root)
     pointer = f"{folder}/_versions"
@@ -89,25 +90,16 @@ def update_name_map(
         version = spark.read.parquet(pointer).orderBy(F.desc("written_at"), F.desc("v")).first()
         if version is not None and _exists(spark, f"{folder}/{version.v}"):
             stored = spark.read.parquet(f"{folder}/{version.v}")
+    same_name = F.col("sales_name").eqNullSafe(F.col("asked"))
+    asked = names.withColumnRenamed("sales_name", "asked")
     if stored is None:
         resolved = name_resolution(names.select(F.col("sales_name").alias("product_name")), cost, cutoff)
     else:
-        kept = stored.join(names, "sales_name", "left_semi")
-        new = names.join(stored.select("sales_name"), "sales_name", "left_anti")
-        fresh_names = new.where(F.col("sales_name").isNotNull())
-        if fresh_names.isEmpty():
-            # Nothing to score: only the missing-name row (if any) is new.
-            missing = new.where(F.col("sales_name").isNull()).select(
-                "sales_name",
-                F.lit(None).cast("string").alias("cost_name"),
-                F.lit("unmatched").alias("status"),
-                F.lit(None).cast("double").alias("score"),
-                F.lit(None).cast("string").alias("similarity"),
-            )
-            resolved = kept.unionByName(missing)
-        else:
-            fresh = name_resolution(new.select(F.col("sales_name").alias("product_name")), cost, cutoff)
-            resolved = kept.unionByName(fresh)
+        new = materialize(asked.join(stored.select("sales_name"), same_name, "left_anti"))
+        if new.isEmpty():
+            return stored.join(asked, same_name, "left_semi")
+        fresh = name_resolution(new.select(F.col("asked").alias("product_name")), cost, cutoff)
+        resolved = stored.unionByName(fresh)
     version = f"v{uuid.uuid4().hex}"
     resolved.write.parquet(f"{folder}/{version}")
     # Pointer entries are only ever appended (one small file each), so runs
@@ -115,7 +107,7 @@ def update_name_map(
     spark.createDataFrame([(version, time.time_ns())], "v string, written_at long").write.mode(
         "append"
     ).parquet(pointer)
-    return spark.read.parquet(f"{folder}/{version}")
+    return spark.read.parquet(f"{folder}/{version}").join(asked, same_name, "left_semi")
 
 
 def replay_name_map(
@@ -151,7 +143,7 @@ def _claims_version(spark: SparkSession, table_dir: str):
     pointer = f"{table_dir}/_current"
     if not _exists(spark, pointer):
         return None
-    return spark.read.parquet(pointer).first()
+    return spark.read.parquet(pointer).orderBy(F.desc("written_at")).first()
 
 
 def read_claims(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -173,6 +165,7 @@ def _price_and_merge(spark, folder, cost_raw, lines, loads, cutoff, map_root) ->
 def merge_claims(
     spark: SparkSession, table_dir: str, cost_raw: DataFrame, lines: DataFrame, loads: DataFrame,
     cutoff: float = DEFAULT_CUTOFF, map_root: str | None = None, current_sales: DataFrame | None = None,
+    load_log: DataFrame | None = None,
 ) -> None:
     """Price the given uploads' lines and merge them into the claims table.
 
@@ -181,7 +174,8 @@ def merge_claims(
     scored. The table remembers a fingerprint of the cost list it was priced
     with; when the cost list changes, every current line (``current_sales``,
     for example the current sales table) is repriced into a new version of the
-    table before the batch is merged, and a pointer switches to it.
+    table before the batch is merged, and a pointer switches to it. ``load_log``
+    then has to list the uploads of all these lines (default: ``loads``).
     """
     fingerprint = cost_rows_fingerprint(cost_raw)
     current = _claims_version(spark, table_dir)
@@ -190,10 +184,13 @@ def merge_claims(
             raise ValueError("the cost list changed: pass the current sales lines so every claim is repriced")
         version = f"v{uuid.uuid4().hex}"
         if current is not None:
-            _price_and_merge(spark, f"{table_dir}/{version}", cost_raw, current_sales, loads, cutoff, map_root)
-        spark.createDataFrame([(version, fingerprint)], "v string, fp long").write.mode("overwrite").parquet(
-            f"{table_dir}/_current"
-        )
+            log = loads if load_log is None else load_log
+            if not current_sales.join(log, "load_id", "left_anti").isEmpty():
+                raise ValueError("current sales lines come from uploads that the load log lacks")
+            _price_and_merge(spark, f"{table_dir}/{version}", cost_raw, current_sales, log, cutoff, map_root)
+        spark.createDataFrame(
+            [(version, fingerprint, time.time_ns())], "v string, fp long, written_at long"
+        ).write.mode("append").parquet(f"{table_dir}/_current")
         current = _claims_version(spark, table_dir)
     _price_and_merge(spark, f"{table_dir}/{current.v}", cost_raw, lines, loads, cutoff, map_root)
 
