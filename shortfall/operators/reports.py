@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -260,6 +260,39 @@ def invoice_claims(detail: DataFrame) -> DataFrame:
     )
 
 
+def _amount(c: Column) -> Column:
+    """Money as text, such as ₹1,234.50 or -₹20.00."""
+    return F.concat(F.when(c < 0, "-").otherwise(""), F.lit("₹"), F.format_number(F.abs(c), 2))
+
+
+def claim_notes(detail: DataFrame) -> DataFrame:
+    """One claim note per customer and UTC invoice month, listing its invoices with a claim.
+
+    ``detail`` carries ``invoice_no`` and ``invoice_date``. Returns count with
+    their negative amounts; invoices that come to nothing are left out.
+    """
+    invoices = (
+        detail.where(F.col("party_name").isNotNull())
+        .groupBy("party_name", utc_month(F.col("invoice_date")).alias("month"), "invoice_no")
+        .agg(*claim_totals())
+        .where((F.col("total_adjustment") != 0) | (F.col("total_strips") != 0))
+    )
+    notes = invoices.groupBy("party_name", "month").agg(
+        F.sort_array(F.collect_list(F.struct("invoice_no", "total_adjustment", "total_strips"))).alias("invoices"),
+        exact_sum(F.col("total_adjustment")).alias("total_adjustment"),
+        exact_sum(F.col("total_strips")).alias("total_strips"),
+    )
+
+    def line(name: Column, money: Column, strips: Column) -> Column:
+        return F.concat(name, F.lit(": "), _amount(money), F.lit(", "), F.format_number(strips, 4), F.lit(" units"))
+
+    listed = F.transform("invoices", lambda i: line(
+        F.concat(F.lit("Invoice "), i["invoice_no"]), i["total_adjustment"], i["total_strips"]))
+    heading = F.concat(F.lit("Claim note for "), F.col("party_name"), F.lit(", "), F.date_format("month", "MMMM yyyy"))
+    total = line(F.lit("Total"), F.col("total_adjustment"), F.col("total_strips"))
+    return notes.withColumn("note_text", F.concat_ws("\n", heading, listed, total))
+
+
 def returns_report(detail: DataFrame) -> DataFrame:
     """Returns (negative quantity) per customer, null parties as one row."""
     return (

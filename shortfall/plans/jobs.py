@@ -367,6 +367,14 @@ def invoice_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.invoice_claims(wide)
 
 
+def claim_notes_by_party(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the claim notes, one per customer and month, as a dataset; returns them read back."""
+    wide = reconcile_tables(spark, data_dir, carry=("invoice_no", "invoice_date")).detail_wide
+    out_dir = out_dir or publish.fresh_output_dir(spark, "claim_notes")
+    reports.claim_notes(wide).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def claims_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = reconcile_tables(spark, data_dir, carry=("load_id",)).detail_wide
     branches = read_table(spark, data_dir, LOADS_TABLE).select("load_id", "branch_code")

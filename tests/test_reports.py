@@ -115,3 +115,18 @@ def test_price_drift(wide):
         2, 100.0, 105.0, 210.0)
     assert got[("BETA SYRUP", 3)].total_adjustment == -21.0
     assert sum(r.lines for r in got.values()) == 8
+
+
+def test_claim_notes_list_invoices_and_add_up(spark):
+    rows = [
+        ("P", "I1", dt.datetime(2026, 1, 5), 10.5, 1.0), ("P", "I1", dt.datetime(2026, 1, 5), 0.25, 0.0),
+        ("P", "I2", dt.datetime(2026, 1, 9), -1200.0, 0.0), ("P", "I3", dt.datetime(2026, 2, 1), 0.0, 0.0),
+        (None, "I4", dt.datetime(2026, 1, 5), 7.0, 1.0), ("p", "I5", dt.datetime(2026, 2, 1), 1.0, None),
+    ]
+    detail = spark.createDataFrame(rows, "party_name string, invoice_no string, invoice_date timestamp, total_adjustment double, adj_qty_strips double")
+    notes = {(r.party_name, r.month.month): r for r in reports.claim_notes(detail).collect()}
+    assert set(notes) == {("P", 1), ("p", 2)}
+    note = notes["P", 1]
+    assert [tuple(i) for i in note.invoices] == [("I1", 10.75, 1.0), ("I2", -1200.0, 0.0)]
+    assert (note.total_adjustment, note.total_strips) == (-1189.25, 1.0)
+    assert "Invoice I2: -₹1,200.00, 0.0000 units" in note.note_text and "Claim note for P, January 2026" in note.note_text
