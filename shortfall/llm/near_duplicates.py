@@ -188,7 +188,7 @@ def similarity_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     compared = compared.withColumn("large", F.col("edits").isNotNull())
 
     edits = compared.where("large").select("node", F.explode("edits").alias("edit"), "hub")
-    edits = edits.select(F.xxhash64("hub", "edit").alias("bucket"), "node")
+    edits = materialize(edits.select(F.xxhash64("hub", "edit").alias("bucket"), "node"))
     shared = edits.join(edits.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1), "bucket")
     members = materialize(
         buckets.where(F.col("size") <= SMALL_BUCKET).select("bucket", "node", "size").union(shared.select("bucket", "node", "size"))
