@@ -187,8 +187,9 @@ def similarity_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     labels = connected(_links(compared))
     compared = compared.withColumn("large", F.col("edits").isNotNull())
 
-    edits = compared.where("large").select("node", F.explode("edits").alias("edit"), "hub")
-    edits = materialize(edits.select(F.xxhash64("hub", "edit").alias("bucket"), "node"))
+    # A text has much the same edits against each of its hubs (at most one per band), so each is listed once.
+    edits = compared.where("large").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("edits"))).alias("edits"))
+    edits = materialize(edits.select(F.explode("edits").alias("bucket"), "node"))
     shared = edits.join(edits.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1), "bucket")
     members = materialize(
         buckets.where(F.col("size") <= SMALL_BUCKET).select("bucket", "node", "size").union(shared.select("bucket", "node", "size"))
