@@ -454,23 +454,32 @@ def workbook_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.workbook_headers(read_table(spark, data_dir, WORKBOOKS_TABLE))
 
 
-def workbook_claim_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reconciliation run over uploaded workbooks that pass the header check."""
+def workbook_claim_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reconcile uploaded workbooks and publish every report; returns the published detail.
+
+    Workbooks that cannot be read or lack required columns take no part; they
+    are published as ``rejected_workbooks``, with the columns they lack.
+    """
     files = read_table(spark, data_dir, WORKBOOKS_TABLE)
-    cost = workbooks.workbook_rows(files, "cost", COST_HEADERS, {"purchase_deal": ""})
-    sales = workbooks.workbook_rows(files, "sales", SALES_HEADERS)
+    out_dir = out_dir or publish.fresh_output_dir(spark, "workbook_reports")
+    rejected = workbooks.workbook_headers(files).where(~F.col("passes"))
+    rejected.select("file_id", "file_name", "kind", "readable", "missing_columns").write.mode("errorifexists").parquet(
+        f"{out_dir}/rejected_workbooks")
+    # Decoding is costly and several reports read the rows, so they are written once.
     row_key = (F.col("file_id") * F.lit(1 << _ROW_BITS) + F.col("source_row"))
-    cost = cost.withColumn("cost_row_id", row_key)
-    sales = sales.withColumn("line_id", row_key)
-    detail = reconcile(cost, sales).detail
+    cost = materialize(workbooks.workbook_rows(files, "cost", COST_HEADERS, {"purchase_deal": ""})
+                       .withColumn("cost_row_id", row_key))
+    sales = materialize(workbooks.workbook_rows(files, "sales", SALES_HEADERS).withColumn("line_id", row_key))
+    run = reconcile(cost, sales)
     mask = F.lit((1 << _ROW_BITS) - 1)
-    return detail.select(
+    detail = run.detail.select(
         F.shiftright("line_id", _ROW_BITS).alias("sales_file_id"),
         F.col("line_id").bitwiseAND(mask).cast("int").alias("sales_row"),
         F.shiftright("cost_row_id", _ROW_BITS).alias("cost_file_id"),
         F.col("cost_row_id").bitwiseAND(mask).cast("int").alias("cost_row"),
-        *[c for c in detail.columns if c not in ("line_id", "cost_row_id")],
+        *[c for c in run.detail.columns if c not in ("line_id", "cost_row_id")],
     )
+    return publish.publish_run(run, out_dir, detail)
 
 
 # Persistent tables ------------------------------------------------------------

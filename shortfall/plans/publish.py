@@ -10,8 +10,9 @@ report behind.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shortfall.operators import reports
@@ -48,44 +49,61 @@ def run_counts(run: Reconciliation) -> DataFrame:
     ).select("m.*")
 
 
+class UnequalReadBackError(RuntimeError):
+    """A written dataset does not read back as the rows that went into it."""
+
+
+def _contents(df: DataFrame) -> list:
+    """Aggregates that tell whether two tables hold the same rows, in any order."""
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.lit(0)).alias("values"),
+    ]
+
+
+def _write_checked(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df``, read it back and compare rows and values; what went in is measured as it is written."""
+    written_rows = Observation()
+    _write(df.observe(written_rows, *_contents(df)), path)
+    written = df.sparkSession.read.parquet(path)
+    if written.agg(*_contents(written)).first().asDict() != written_rows.get:
+        raise UnequalReadBackError(f"{path} does not hold the rows written to it")
+    return written
+
+
 def export_reports(run: Reconciliation, out_dir: str) -> DataFrame:
     """Write detail and both summaries, and the match reports when non-empty.
 
-    Refuses (raises ``EmptyDetailError``) when the detail is empty. Returns
-    ``dataset, rows`` with the row count read back from each written dataset.
+    Refuses (raises ``EmptyDetailError``) when the detail is empty. The lines
+    are priced once: the summaries are taken from the written detail. Returns
+    ``dataset, rows`` for each dataset after comparing it, as read back, with
+    what was written.
     """
-    spark = run.detail.sparkSession
-    detail = run.detail
-    if detail.isEmpty():
+    if run.detail.isEmpty():
         raise EmptyDetailError("no sales line matched a cost row; nothing to export")
-    datasets = {
-        "adjustment_detail": detail,
-        "party_summary": reports.party_summary(detail),
-        "product_summary": reports.product_summary(detail),
-    }
+    detail = _write_checked(run.detail, f"{out_dir}/adjustment_detail")
+    datasets = {"party_summary": reports.party_summary(detail), "product_summary": reports.product_summary(detail)}
     if not run.corrections.isEmpty():
         datasets["name_corrections"] = run.corrections
     if not run.unmatched.isEmpty():
         datasets["unmatched_products"] = run.unmatched
+    written = {"adjustment_detail": detail}
     for name, df in datasets.items():
-        _write(df, f"{out_dir}/{name}")
-    counts = None
-    for name in datasets:
-        one = spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("rows"))
-        one = one.select(F.lit(name).alias("dataset"), "rows")
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+        written[name] = _write_checked(df, f"{out_dir}/{name}")
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows") for name, df in written.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
-def publish_run(run: Reconciliation, out_dir: str) -> DataFrame:
+def publish_run(run: Reconciliation, out_dir: str, detail: DataFrame | None = None) -> DataFrame:
     """The whole run: detail, summaries, match reports, metrics and counts, then the detail read back.
 
+    ``detail`` may give the run's detail with other identifying columns.
     Corrections and unmatched names are written only when non-empty. When
     nothing matched, the detail is written empty (with its full schema) with
     the match reports, and no summaries follow.
     """
-    spark = run.detail.sparkSession
-    detail = run.detail
+    detail = run.detail if detail is None else detail
+    spark = detail.sparkSession
     _write(detail, f"{out_dir}/adjustment_detail")
     written = spark.read.parquet(f"{out_dir}/adjustment_detail")
     if not run.corrections.isEmpty():
