@@ -9,8 +9,8 @@ template. The wrapper then says which slots hold the article:
 
 - never those in menus, headers, footers, sidebars, notices, adverts, forms or
   reader comments, told by element, role or class name;
-- those in an article or main element, if the host has one;
-- otherwise those whose text differs between pages, or all if there is one page.
+- those in an article or main element, on pages that have one;
+- on others, those whose text differs between pages, or all if none does.
 
 Folding repeats first leaves few distinct streams per host, and these are
 counted before they meet, so a host with a third of all pages needs no large
@@ -163,15 +163,12 @@ def show(wrapper: tuple[Part, ...]) -> str:
     return " ".join((p[0] if isinstance(p[0], str) else f"({show(p[0])})") + marks[p[1], p[2]] for p in wrapper)
 
 
-def _slots(wrapper: tuple[Part, ...]) -> set[str]:
-    return {s for p in wrapper for s in ([p[0]] if isinstance(p[0], str) else _slots(p[0]))}
-
-
-def article_slots(wrapper: tuple[Part, ...], constant: set[str]) -> list[str]:
-    """The slots of a wrapper that hold the article; ``constant`` ones have one text on all pages."""
-    slots = {s for s in _slots(wrapper) if "!" not in s}
-    inside = {s for s in slots if _MAIN.search(s)}
-    return sorted(inside or slots - constant)
+def article_text(blocks: list[tuple[str, str]], constant: set[str]) -> str:
+    """The article among a page's blocks; slots in ``constant`` have one text on all pages."""
+    blocks = [(slot, text) for slot, text in blocks if "!" not in slot]
+    inside = [text for slot, text in blocks if _MAIN.search(slot)]
+    varying = [text for slot, text in blocks if slot not in constant]
+    return " ".join(inside or varying or [text for _, text in blocks])
 
 
 def host_of(url: Column) -> Column:
@@ -195,7 +192,7 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper, kept``: each host's wrapper and the slots that hold its articles."""
+    """``host, wrapper, constant``: each host's wrapper and its slots with one text on all pages."""
     read = materialize(
         pages.select(host_of(F.col("url")).alias("host"), "html")
         .transform(map_batches, _outlines, "host string, outline string, slots array<struct<slot:string,text:string>>")
@@ -214,28 +211,25 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         for number, outline in enumerate(rows["outline"]):
             other = literal_eval(outline)
             wrapper = align(wrapper, other) if number else other
-        constant = rows["constant"].iloc[0]
-        kept = article_slots(wrapper, set() if constant is None else set(constant))
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [show(wrapper)], "kept": [kept]})
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [show(wrapper)], "constant": [rows["constant"].iloc[0]]})
 
     return materialize(
         outlines.join(constant, "host", "left").groupBy("host")
-        .applyInPandas(infer, "host string, wrapper string, kept array<string>")
+        .applyInPandas(infer, "host string, wrapper string, constant array<string>")
     )
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for every page: the article's blocks, joined by single spaces."""
-    wrappers = infer_wrappers(pages).select("host", "kept")
+    wrappers = infer_wrappers(pages).select("host", "constant")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, kept in zip(batch.column(2), batch.column(3)):
-                slots = set(kept.as_py() or ())
-                texts.append(" ".join(text for slot, text in read_slots(page.as_py()) if slot in slots))
+            for page, constant in zip(batch.column(2), batch.column(3)):
+                texts.append(article_text([*read_slots(page.as_py())], set(constant.as_py() or ())))
             yield pa.record_batch({"page_id": batch.column(0), "url": batch.column(1), "text": pa.array(texts, pa.string())})
 
     joined = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host")).join(wrappers, "host", "left")
     schema = T.StructType([pages.schema["page_id"], pages.schema["url"], T.StructField("text", T.StringType())])
-    return joined.select("page_id", "url", "html", "kept").transform(map_batches, extract, schema)
+    return joined.select("page_id", "url", "html", "constant").transform(map_batches, extract, schema)

@@ -36,3 +36,16 @@ def test_main_texts(spark):
     assert [found[i].text for i in range(len(rows))] == [want for _, _, want in rows]
     assert [found[i].url for i in range(len(rows))] == [u for u, _, _ in rows]
     assert pages.extract_articles(table.limit(0)).count() == 0
+
+
+def texts_of(spark, rows):
+    """The texts found for rows ``url, html``, in their order."""
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    return [r.text for r in pages.extract_articles(table).orderBy("page_id").collect()]
+
+
+def test_pages_with_and_without_an_article_element_share_a_host(spark):
+    for url in ("http://a.example/", None):
+        rows = [(url, f"<div id=top>Our site</div><div class=text>story {i}</div>") for i in "xyz"]
+        rows.append((url, "<div id=top>Our site</div><article><p>fourth</article>"))
+        assert texts_of(spark, rows) == ["story x", "story y", "story z", "fourth"]
