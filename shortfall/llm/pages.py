@@ -12,6 +12,9 @@ template. The wrapper then says which slots hold the article:
 - those in an article or main element, on pages that have one;
 - on others, those whose text differs between pages, or all if none does.
 
+A slot's text is template text if it is the same on three different pages or
+more, or on all if there are two. Copies of a page count once.
+
 Folding repeats first leaves few distinct streams per host, and these are
 counted before they meet, so a host with a third of all pages needs no large
 group. Pages are joined with their host's wrapper and read whole.
@@ -176,7 +179,7 @@ def host_of(url: Column) -> Column:
 
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``host, outline, slots``: the folded stream of a page, and its texts outside of articles and boilerplate."""
+    """``host, outline, slots``: the folded stream of a page, and its texts outside of boilerplate."""
     kind = pa.list_(pa.struct([("slot", pa.string()), ("text", pa.string())]))
     for batch in batches:
         outlines, slots = [], []
@@ -187,7 +190,7 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 stream.append((slot, False, False))
                 texts.setdefault(slot, []).append(text)
             outlines.append(repr(fold_repeats(stream)))
-            slots.append([{"slot": s, "text": " ".join(t)} for s, t in texts.items() if "!" not in s and not _MAIN.search(s)])
+            slots.append([{"slot": s, "text": " ".join(t)} for s, t in texts.items() if "!" not in s])
         yield pa.record_batch({"host": batch.column(0), "outline": pa.array(outlines, pa.string()), "slots": pa.array(slots, kind)})
 
 
@@ -199,10 +202,14 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         .withColumn("slots", F.transform("slots", lambda s: F.struct(s["slot"].alias("slot"), F.xxhash64(s["text"]).alias("text"))))
     )
     outlines = read.groupBy("host", "outline").agg(F.count(F.lit(1)).alias("pages"))
-    constant = (
-        read.select("host", F.explode("slots").alias("s")).groupBy("host", "s.slot")
+    different = read.groupBy("host", F.xxhash64("slots").alias("page")).agg(F.first("slots").alias("slots"))
+    slots = (
+        different.select("host", F.explode("slots").alias("s")).groupBy("host", "s.slot")
         .agg(F.min("s.text").alias("least"), F.max("s.text").alias("most"), F.count(F.lit(1)).alias("pages"))
-        .where("least = most and pages > 1").groupBy("host").agg(F.collect_list("slot").alias("constant"))
+    )
+    constant = (
+        slots.join(different.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages")), "host")
+        .where("least = most and (pages > 2 or pages = 2 and all_pages = 2)").groupBy("host").agg(F.collect_list("slot").alias("constant"))
     )
 
     def infer(rows: pd.DataFrame) -> pd.DataFrame:

@@ -49,3 +49,11 @@ def test_pages_with_and_without_an_article_element_share_a_host(spark):
         rows = [(url, f"<div id=top>Our site</div><div class=text>story {i}</div>") for i in "xyz"]
         rows.append((url, "<div id=top>Our site</div><article><p>fourth</article>"))
         assert texts_of(spark, rows) == ["story x", "story y", "story z", "fourth"]
+
+
+def test_copies_of_a_page_are_not_taken_for_its_template(spark):
+    copies = [("http://a.example/", "<div id=top>Site</div><div class=text>one story</div>")] * 3
+    assert texts_of(spark, copies) == ["Site one story"] * 3
+    rows = [("http://b.example/", f"<div id=top>Site</div><h2>{h}</h2><p>story {i}") for i, h in enumerate("AABC")]
+    rows += [("http://b.example/", f"<div id=top>Site</div><h3>Results</h3><p>story {i}") for i in (4, 5)]
+    assert texts_of(spark, rows) == ["A story 0", "A story 1", "B story 2", "C story 3", "Results story 4", "Results story 5"]
