@@ -19,7 +19,9 @@ buckets. In large ones, two texts that are not both close to the hub can only be
 close to each other if they share an edit (a shingle that the hub lacks) or are
 shorter than the hub: only such pairs are compared further.
 
-Documents without words are linked with nothing. Repeated rows are copies.
+Rows are told apart by a key made of ``doc_id`` and text, so a null or reused
+``doc_id`` hides no copy. Documents without words are linked with nothing.
+Repeated rows are copies.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortfall.llm.batches import map_batches
@@ -87,10 +89,10 @@ def band_keys(sketches: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id, n_shingles``, two hashes of the whole set, and its band keys."""
+    """``doc_id, key, n_shingles``, two hashes of the whole set, and its band keys."""
     for batch in batches:
-        ids, row = batch.column(0), 0
-        sets = shingle_sets(batch.column(1))
+        row = 0
+        sets = shingle_sets(batch.column(2))
         while part := list(islice(sets, 1000)):
             full = [i for i, s in enumerate(part) if len(s)]
             keys = np.zeros((len(part), BANDS), np.int64)
@@ -98,7 +100,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys[full] = band_keys(sketch([part[i] for i in full], BANDS * ROWS))
             lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32), keys.ravel())
             yield pa.record_batch({
-                "doc_id": ids.slice(row, len(part)), "n_shingles": np.array([len(s) for s in part], np.int64),
+                "doc_id": batch.column(0).slice(row, len(part)), "key": batch.column(1).slice(row, len(part)),
+                "n_shingles": np.array([len(s) for s in part], np.int64),
                 "sum": np.array([s.sum(dtype=np.uint64) for s in part], np.uint64).view(np.int64),
                 "mixed": np.array([np.bitwise_xor.reduce(mix(s)) for s in part], np.uint64).view(np.int64),
                 "bands": lists,
@@ -106,9 +109,22 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             row += len(part)
 
 
-def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, shingles`` of the documents in ``nodes``, and perhaps a few others."""
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap(nodes))
+def _row_key() -> Column:
+    """Equal for rows with the same ``doc_id`` and text only."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
+def _once(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row for each ``_row_key``; only those of the keys in ``repeated`` are moved."""
+    if repeated.isEmpty():
+        return rows
+    several = rows.join(repeated, "_row_key", "left_semi").dropDuplicates(["_row_key"])
+    return rows.join(repeated, "_row_key", "left_anti").unionByName(several)
+
+
+def _sets_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, shingles`` of the texts in ``nodes``, and perhaps a few others."""
+    shared = texts.sparkSession.sparkContext.broadcast(bitmap(nodes))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +134,7 @@ def _sets_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
                 ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
                 yield pa.record_batch({"node": batch.column(0), "shingles": pa.ListArray.from_arrays(ends, np.concatenate(sets))})
 
-    return materialize(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").transform(map_batches, read, "node long, shingles array<long>"))
+    return materialize(texts.select("_row_key", "text").transform(map_batches, read, "node long, shingles array<long>"))
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -179,10 +195,10 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return materialize(found.join(found.groupBy("node").agg(F.sum("size").alias("shared")), "node"))
 
 
-def similarity_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+def similarity_links(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, label`` of the nodes that are linked with others; the label is the group's least node."""
     buckets = _shared_buckets(nodes)
-    sets = _sets_of(docs, buckets.select("node").distinct())
+    sets = _sets_of(texts, buckets.select("node").distinct())
     compared = _compare(_with_hubs(buckets.withColumn("label", F.col("node")), "shared"), sets)
     labels = connected(_links(compared))
     compared = compared.withColumn("large", F.col("edits").isNotNull())
@@ -202,29 +218,39 @@ def similarity_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return connected(_links(compared).union(more))
 
 
+def _grouped(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every row with its group, ``first`` being the row that stays; and the row keys that occur repeatedly."""
+    keyed = docs.select(F.col("doc_id").cast("long"), _row_key().alias("_row_key"), "text")
+    signed = materialize(keyed.transform(
+        map_batches,
+        _sign, "doc_id long, key long, n_shingles long, sum long, mixed long, bands array<long>"
+    ).withColumn("row", F.monotonically_increasing_id()).withColumn("wordless", F.when(F.col("n_shingles") == 0, F.col("key")).otherwise(0)))
+    repeated = materialize(signed.groupBy(F.col("key").alias("_row_key")).count().where("count > 1").select("_row_key"))
+    same_set = ["n_shingles", "sum", "mixed", "wordless"]
+    nodes = materialize(signed.groupBy(*same_set).agg(
+        F.min("key").alias("node"), F.first("bands").alias("bands"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "row")).alias("first"),
+    ))
+    labels = similarity_links(_once(keyed, repeated), nodes.where("n_shingles > 0").select("node", "bands"))
+    groups = materialize(nodes.drop("bands").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    firsts = groups.groupBy("label").agg(F.min("first").alias("first"))
+    groups = materialize(groups.drop("first").join(firsts, "label").select(*same_set, "first"))
+    return signed.drop("bands").join(groups, same_set), repeated
+
+
 def group_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
-    ``component_id`` is the least ``doc_id`` of the group; that document is kept.
+    ``component_id`` is the least ``doc_id`` of the group. One row of the group
+    is kept, and it has that ``doc_id``.
     """
-    signed = materialize(docs.select(F.col("doc_id").cast("long"), "text").transform(
-        map_batches,
-        _sign, "doc_id long, n_shingles long, sum long, mixed long, bands array<long>"
-    ))
-    same_set = ["n_shingles", "sum", "mixed"]
-    nodes = materialize(
-        signed.where(F.col("n_shingles") > 0).groupBy(*same_set)
-        .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
-    )
-    labels = similarity_links(docs, nodes.select("node", "bands"))
-    groups = materialize(nodes.drop("bands").join(labels, "node", "left").select(*same_set, F.coalesce("label", "node").alias("least")))
-    component = F.coalesce("least", "doc_id")
-    return signed.drop("bands").join(groups, same_set, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
-    )
+    rows, _ = _grouped(docs)
+    return rows.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"))
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One document of each group, with all its columns; of rows with one ``doc_id``, one stays."""
-    dropped = materialize(group_duplicates(docs).where(~F.col("kept")).select("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group, with all its columns."""
+    rows, repeated = _grouped(docs)
+    dropped = materialize(rows.where(F.col("key") != F.col("first.key")).select(F.col("key").alias("_row_key")).distinct())
+    left = docs.withColumn("_row_key", _row_key()).join(dropped, "_row_key", "left_anti")
+    return _once(left, repeated).select(*docs.columns)

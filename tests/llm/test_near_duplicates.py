@@ -69,3 +69,17 @@ def test_many_rows_in_one_task_keep_their_ids(make_docs):
 def test_no_documents(make_docs):
     assert group_duplicates(make_docs([])).count() == 0
     assert group_duplicates(make_docs([(1, None, "a"), (2, "", "a")])).where("kept").count() == 2
+
+
+def test_one_row_stays_of_repeated_rows_and_copies_without_id(make_docs):
+    one, two, three = prose(70, 200), prose(71, 200), prose(72, 200)
+    rows = [(1, one, "a")] * 3 + [(None, one, "a"), (None, edited(one, 1, 0.01), "b")]
+    rows += [(None, two, "a"), (None, two, "b"), (None, edited(two, 2, 0.01), "a")]
+    rows += [(5, three, "a"), (5, prose(73, 200), "a"), (6, three, "b"), (7, "", "a"), (7, "", "a"), (8, "", "a")]
+    docs = make_docs(rows)
+    kept = distinct_documents(docs).collect()
+    assert sorted((r.doc_id or 0) for r in kept) == [0, 1, 5, 5, 7, 8]
+    assert len({r.text for r in kept}) == 5
+    found = group_duplicates(docs).collect()
+    assert len(found) == len(rows) and sum(r.kept for r in found) == 6
+    assert [r.component_id for r in found].count(1) == 5
