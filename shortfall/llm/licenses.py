@@ -6,6 +6,7 @@ order, are matched against licence rules, also in order: a rule that matches
 claims its sentences, so that a full licence text wins over a single sentence
 that several licences share. Sentences that speak of licensing but are not
 known are counted, which shows texts that need a reader or a new sentence.
+SPDX tags count as sentences, one for each licence that they name.
 
 Everything runs as DataFrame expressions within a row: no shuffle, and only
 sentences with a licensing word are looked up. A null or empty text has no
@@ -40,6 +41,7 @@ SENTENCES = {
     ],
     "no-endorsement": [
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+        "The name of the author may not be used to endorse or promote products derived from this software without specific prior written permission.",
     ],
     "apache-2.0": [
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
@@ -60,6 +62,32 @@ SENTENCES = {
     "agpl-3-later": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
+    "agpl-3": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "lgpl-2.1-later": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "lgpl-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1."],
+    "lgpl-3-later": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "lgpl-3": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "epl-1.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    ],
+    "epl-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at http://www.eclipse.org/legal/epl-2.0.",
+    ],
+    "boost-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        'Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following:',
+    ],
+    "zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    ],
+    "bsd-3-clause": ["Licensed under the BSD 3-Clause License."],
+    "bsd-2-clause": ["Licensed under the BSD 2-Clause License."],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "unlicense": ["This is free and unencumbered software released into the public domain."],
     "cc0-1.0": ["Licensed under CC0 1.0.", "This work is dedicated to the public domain under CC0 1.0."],
@@ -76,12 +104,23 @@ RULES = (
     ("ISC", ("permission-any-purpose",)),
     ("Apache-2.0", ("apache-2.0",)),
     ("MIT", ("mit",)),
+    ("BSD-3-Clause", ("bsd-3-clause",)),
+    ("BSD-2-Clause", ("bsd-2-clause",)),
     ("AGPL-3.0-or-later", ("agpl-3-later",)),
+    ("AGPL-3.0-only", ("agpl-3",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-later",)),
+    ("LGPL-3.0-only", ("lgpl-3",)),
+    ("LGPL-2.1-or-later", ("lgpl-2.1-later",)),
+    ("LGPL-2.1-only", ("lgpl-2.1",)),
     ("GPL-3.0-or-later", ("gpl-3-later",)),
     ("GPL-3.0-only", ("gpl-3",)),
     ("GPL-2.0-or-later", ("gpl-2-later",)),
     ("GPL-2.0-only", ("gpl-2",)),
     ("MPL-2.0", ("mpl-2.0",)),
+    ("EPL-2.0", ("epl-2.0",)),
+    ("EPL-1.0", ("epl-1.0",)),
+    ("BSL-1.0", ("boost-1.0",)),
+    ("Zlib", ("zlib",)),
     ("Unlicense", ("unlicense",)),
     ("CC0-1.0", ("cc0-1.0",)),
     ("CC-BY-4.0", ("cc-by-4.0",)),
@@ -91,13 +130,34 @@ RULES = (
 
 #: Each known sentence, and so each sentence worth looking up, has one of these.
 LICENSING = r"(?i)licen[cs]|copyright|permission|redistribution|public domain|free software|endorse|CC0"
-#: A sentence ends at a mark followed by white space, or at an empty line.
-SENTENCE_END = r"(?<=[.!?:])\s+|\n\s*\n"
+#: A sentence ends at a mark followed by white space, or at an empty line; an SPDX tag has its own line.
+#: Some marks stand within a licence's sentence: "v. 2.0", "free software: you can", "Some Inc. nor the names".
+SENTENCE_END = (
+    r"(?<=[.!?:])(?<!SPDX-License-Identifier:)\s+(?!\W*(?:nor|you can|2\.0)\b)|\n\s*\n"
+    r"|\n(?=[^\n]{0,20}SPDX-License-Identifier:)|\n(?<=SPDX-License-Identifier:[^\n]{1,200}\n)"
+)
+SPDX_TAG = r"SPDX-License-Identifier:[ \t]*([\w.+() \t-]+)"
+#: Names in SPDX tags that are older than those in ``RULES``.
+OLD_NAMES = {
+    f"{name}{mark}": f"{name}-{kind}" for name in ("GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "LGPL-3.0")
+    for mark, kind in (("", "only"), ("+", "or-later"))
+}
 
 
 def normalised(sentence: Column) -> Column:
     """Lower-case words and numbers with one space between; comment marks, bullets and quotes go."""
-    return F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    words = F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(words, "^neither the name of .{1,200} nor the names of (its|their|any) contributors", "neither the name nor contributors")
+
+
+def _tagged(line: Column) -> Column:
+    """Identifiers of the licences in a line's SPDX tag; exceptions to a licence are left out."""
+    names = {name: ids[0] for name, ids in RULES if len(ids) == 1}
+    names |= {old: names[new] for old, new in OLD_NAMES.items()}
+    known = F.create_map(*[F.lit(x.lower() if i % 2 == 0 else x) for pair in names.items() for i, x in enumerate(pair)])
+    tag = F.regexp_replace(F.lower(F.regexp_extract(line, SPDX_TAG, 1)), r"\s+with\s+[\w.-]+", "")
+    parts = F.filter(F.split(tag, r"[\s()]+"), lambda n: ~n.isin("", "or", "and", "-"))
+    return F.transform(parts, lambda n: F.coalesce(F.try_element_at(known, n), F.lit("unknown")))
 
 
 def _known_sentences() -> Column:
@@ -122,7 +182,8 @@ def sentence_ids(text: Column) -> Column:
         lines = F.transform(licensing(F.split(sentence, "\n")), lambda s: F.try_element_at(known, normalised(s)))
         whole = F.try_element_at(known, normalised(sentence))
         by_line = F.array_compact(lines)
-        return F.when(whole.isNotNull(), F.array(whole)).when(F.size(by_line) > 0, by_line).otherwise(F.array(F.lit("unknown")))
+        tagged = F.when(sentence.contains("SPDX-License-Identifier:"), _tagged(sentence))
+        return F.when(F.size(tagged) > 0, tagged).when(whole.isNotNull(), F.array(whole)).when(F.size(by_line) > 0, by_line).otherwise(F.array(F.lit("unknown")))
 
     ids = F.flatten(F.transform(licensing(F.split(text, SENTENCE_END)), identify))
     return F.when(text.rlike(LICENSING), ids).otherwise(F.array().cast("array<string>"))

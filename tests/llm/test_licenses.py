@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shortfall.llm.licenses import SENTENCES, detect_licenses
+from shortfall.llm.licenses import RULES, SENTENCES, detect_licenses
 
 
 def test_licences_are_told_by_their_sentences(make_docs):
@@ -23,3 +23,17 @@ def test_licences_are_told_by_their_sentences(make_docs):
     found = {r.doc_id: r for r in detect_licenses(make_docs([(i, t, None) for i, (t, _) in rows.items()])).collect()}
     assert {i: found[i].licenses for i in rows} == {i: want for i, (_, want) in rows.items()}
     assert found[7].n_unknown == 1 and found[8].n_unknown == 1 and found[1].n_unknown == 0
+
+
+def test_every_sentence_and_rule_is_found(make_docs):
+    cases = [(s, [name for name, ids in RULES if ids == (i,)]) for i, known in SENTENCES.items() for s in known]
+    cases += [("\n".join(SENTENCES[i][0] for i in ids), [name]) for name, ids in RULES]
+    cases += [(f"# SPDX-License-Identifier: {name}\nimport os", [name]) for name, ids in RULES]
+    bsd = "\n".join(SENTENCES[i][0] for i in ("redistribution", "retain-notice", "reproduce-notice", "no-endorsement"))
+    cases += [
+        (bsd.replace("the copyright holder nor", "Some Company Inc. nor"), ["BSD-3-Clause"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0+ WITH Some-exception OR MIT) */\n" + bsd, ["BSD-3-Clause", "MIT", "GPL-2.0-or-later"]),
+        ("SPDX-License-Identifier: Other-1.0", []),
+    ]
+    found = {r.doc_id: r.licenses for r in detect_licenses(make_docs([(i, t, None) for i, (t, _) in enumerate(cases)])).collect()}
+    assert [(t, found[i]) for i, (t, _) in enumerate(cases)] == cases
