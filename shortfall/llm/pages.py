@@ -58,6 +58,10 @@ BOILERPLATE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?|sidebar|footer|header|masthead|cookies?"
     r"|consent|notices?|popup|modal|newsletter|subscribe|share|sharing|social|related|comments?|replies|pagination"
     r"|contentinfo|complementary|search)(?:[\s_-]|$)", re.IGNORECASE)
+#: Names that tell what a page has or how a part is shown, not what the element is.
+MODIFIER = re.compile(r"(?<!\S)(?:\S*[_-])?(?:has|no|with|without)[_-]\S+|(?<!\S)\S+[_-](?:open|closed|enabled|disabled)(?!\S)", re.IGNORECASE)
+#: Elements that are never boilerplate by name.
+CONTENT = frozenset("html body main article".split())
 _MAIN = re.compile(r"(?:^|/)(?:article|main)\b")
 LONGEST_GROUP = 6
 
@@ -83,7 +87,8 @@ def read_slots(page: str | None) -> Iterator[tuple[str, str]]:
         if not tag:
             continue
         names = " ".join("".join(m) for m in _NAMES.findall(token[4])) if "=" in token[4] else ""
-        odd = tag in BOILERPLATE or bool(names and BOILERPLATE_NAME.search(names))
+        odd = tag in BOILERPLATE or bool(
+            names and tag not in CONTENT and BOILERPLATE_NAME.search(names) and BOILERPLATE_NAME.search(MODIFIER.sub(" ", names)))
         if tag in INLINE and not odd and not (token[2] and tag in tags):
             continue
         yield from flush()

@@ -57,3 +57,9 @@ def test_copies_of_a_page_are_not_taken_for_its_template(spark):
     rows = [("http://b.example/", f"<div id=top>Site</div><h2>{h}</h2><p>story {i}") for i, h in enumerate("AABC")]
     rows += [("http://b.example/", f"<div id=top>Site</div><h3>Results</h3><p>story {i}") for i in (4, 5)]
     assert texts_of(spark, rows) == ["A story 0", "A story 1", "B story 2", "C story 3", "Results story 4", "Results story 5"]
+
+
+def test_names_that_only_mention_boilerplate_hide_nothing():
+    page = ("<body class='has-sidebar'><div class='page-with-sidebar no-search'><article class='post comments-open'><p>story</p></article>"
+            "<div class='menu menu-open'>menu</div><div class=sidebar>side</div></div></body>")
+    assert [text for slot, text in pages.read_slots(page) if "!" not in slot] == ["story"]
