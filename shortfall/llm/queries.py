@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.llm import contamination, language, licenses, mixing, near_duplicates, pages, quality, secrets, shards
+from shortfall.llm import contamination, filter_audit, language, licenses, mixing, near_duplicates, pages, quality, secrets, shards
 from shortfall.session import checkpoint_dir
 
 
@@ -84,3 +84,10 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token sequences of all documents in training order, as binary shards."""
     return shards.training_shards(_read(spark, data_dir, "documents"), shards.default_ranks())
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, step by step in every order."""
+    failures = filter_audit.text_failures(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+    found = filter_audit.interactions(failures, filter_audit.TEXT_FILTERS, "source", ["good", "toxic"])
+    return found.withColumnsRenamed({"lost_good": "good_lost", "lost_toxic": "toxic_lost"})
