@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortfall.llm import contamination, filter_audit, language, licenses, mixing, near_duplicates, pages, quality, secrets, shards
+from shortfall.llm import contamination, filter_audit, language, licenses, mixing, near_duplicates, neighbours, pages, quality, secrets, shards
 from shortfall.session import checkpoint_dir
 
 
@@ -91,3 +91,9 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     failures = filter_audit.text_failures(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
     found = filter_audit.interactions(failures, filter_audit.TEXT_FILTERS, "source", ["good", "toxic"])
     return found.withColumnsRenamed({"lost_good": "good_lost", "lost_toxic": "toxic_lost"})
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours, among all vectors, of those whose id is divisible by 20."""
+    vectors = _read(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
