@@ -311,8 +311,10 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0
     block = F.col("first") + F.pmod(F.col("low"), F.col("count"))
     placed = members.join(F.broadcast(blocks), "leaf").select(
         block.alias("block"), F.lit(False).alias("query"), "leaf", *_KEY, F.col("ids").alias("numbers"), "vector")
+    # Walking the tree takes long for so few bytes, so the queries are spread over all cores.
+    spread = asked.select(*_KEY, "vector").repartition(2 * spark.sparkContext.defaultParallelism)
     found = (
-        placed.union(map_batches(asked.select(*_KEY, "vector"), send, _SEARCHED))
+        placed.union(map_batches(spread, send, _SEARCHED))
         .repartition("block").sortWithinPartitions("block", "query", "leaf")
         .transform(map_batches, _search(k + 1), "high long, low long, score double, vec_id long")
     )
