@@ -14,7 +14,6 @@ bounds (length and character overlap), so almost no pair reaches Python.
 
 from __future__ import annotations
 
-import math
 import sys
 from difflib import SequenceMatcher
 
@@ -92,25 +91,6 @@ def overlap_bound(tokens_a: Column, tokens_b: Column, len_a: Column, len_b: Colu
     return F.lit(2.0) * F.size(F.array_intersect(tokens_a, tokens_b)) / (len_a + len_b)
 
 
-def min_overlap(length: int, cutoff: float) -> int:
-    """Fewest shared tokens any partner of a name of this length needs to reach the cutoff."""
-    if length <= 0:
-        return 0
-    return max(1, math.ceil(cutoff * length / (2.0 - cutoff) - 1e-9))
-
-
-def prefix_length(length: Column, cutoff: float) -> Column:
-    """Tokens of a name's rarest-first prefix that must share one token with any match.
-
-    A partner ``y`` of ``x`` reaching the cutoff shares at least
-    ``cutoff*len(x)/(2-cutoff)`` tokens with it (the smallest partner the length
-    bound admits), so the first ``len(x) - that + 1`` tokens in a common global
-    order must meet the partner's prefix.
-    """
-    need = F.greatest(F.lit(1), F.ceil(length * F.lit(cutoff / (2.0 - cutoff)) - F.lit(1e-9)))
-    return length - need + F.lit(1)
-
-
 def percent_label(score: Column) -> Column:
     """A score shown as the nearest whole percent, ties to even, e.g. ``'94%'``."""
     return F.concat(F.rint(score * F.lit(100.0)).cast("long").cast("string"), F.lit("%"))

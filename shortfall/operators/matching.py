@@ -4,38 +4,21 @@ Only distinct cleaned names take part, never sales lines. Sales names equal
 to a cost-list name are exact matches and are never scored. The others go
 through an exact similarity join against the distinct cost names:
 
-1. every name becomes a set of ``(character, occurrence)`` tokens;
-2. tokens are ordered rarest first (a global order from token frequencies),
-   and each name keeps only the prefix that any partner at or above the
-   cutoff must share a token with (prefix filtering);
-3. the prefixes are equi-joined on the token, so the candidate pairs come
-   from a hash join instead of a cross product;
-4. per candidate pair, the count and positions of shared prefix tokens
-   bound the character overlap (positional filtering); survivors are checked
-   against the exact length and overlap bounds with native expressions, and
-   only then scored exactly by the gestalt ratio in an Arrow-batched UDF.
+1. an index on pairs of shared characters finds the names that could reach the
+   cutoff (``name_index``), without comparing each with each;
+2. these are scored exactly by the gestalt ratio in an Arrow-batched UDF.
 
-No step can lose a pair that reaches the cutoff: the prefix principle and both
-bounds are upper limits on the score.
+No step can lose a pair that reaches the cutoff, since the index only drops
+pairs by upper limits on the score.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from shortfall.session import materialize
-
-from shortfall.functions.similarity import (
-    DEFAULT_CUTOFF,
-    char_tokens,
-    gestalt_ratio,
-    length_bound,
-    overlap_bound,
-    percent_label,
-    prefix_length,
-)
+from shortfall.functions.similarity import DEFAULT_CUTOFF, gestalt_ratio, percent_label
+from shortfall.operators.name_index import similar_pairs
 
 
 def distinct_names(df: DataFrame, col: str = "product_name") -> DataFrame:
@@ -68,136 +51,6 @@ def names_to_resolve(sales: DataFrame, cost: DataFrame) -> DataFrame:
     )
 
 
-def name_profile(names: DataFrame) -> DataFrame:
-    """``name, n, tokens`` for each distinct name."""
-    return names.select("name", char_tokens(F.col("name")).alias("tokens")).select(
-        "name", F.size("tokens").alias("n"), "tokens"
-    )
-
-
-def _tokens(profile: DataFrame, *cols: str) -> DataFrame:
-    """One row per (name, token).
-
-    ``explode_outer`` plus a filter on the token, rather than ``explode``:
-    predicates Catalyst infers for ``explode`` (non-empty, non-null array)
-    would be pushed below the distinct-name aggregate and tokenize every raw
-    row instead of every distinct name.
-    """
-    return profile.select(*cols, F.explode_outer("tokens").alias("token")).where(
-        F.col("token").isNotNull()
-    )
-
-
-def _prefixes(profile: DataFrame, freq: DataFrame, cutoff: float) -> DataFrame:
-    """``id, n, token, pos`` for the rarest-first prefix tokens of each name (``pos`` 0-based)."""
-    rank = Window.partitionBy("id").orderBy("df", "token")
-    keep = F.coalesce(F.col("pos") < prefix_length(F.col("n"), cutoff), F.lit(False))
-    return (
-        _tokens(profile, "id", "n")
-        .join(freq, "token")
-        .withColumn("pos", F.row_number().over(rank) - 1)
-        .where(keep)
-        .select("id", "n", "token", "pos")
-    )
-
-
-def _spread(df: DataFrame) -> DataFrame:
-    """Spread a few-bytes, CPU-heavy stage over every core.
-
-    Adaptive execution sizes partitions by bytes, which would put a small
-    table of name pairs (or the scoring of a few thousand of them) into one
-    task; a round-robin repartition to twice the cluster's parallelism keeps
-    every executor busy.
-    """
-    return df.repartition(2 * df.sparkSession.sparkContext.defaultParallelism)
-
-
-# Most prefix tokens of one side that are broadcast to every task (about 48
-# bytes each); beyond this the token join shuffles both sides.
-BROADCAST_PREFIX_TOKENS = 1_000_000
-
-
-def _fits_broadcast(profile: DataFrame, cutoff: float) -> bool:
-    """Whether a side's prefix tokens are few enough to broadcast (an upper bound from its lengths)."""
-    share = 1.0 - cutoff / (2.0 - cutoff)
-    total = profile.agg(F.sum(F.col("n") * F.lit(share) + F.lit(1.0)).alias("t")).first().t
-    return (total or 0.0) <= BROADCAST_PREFIX_TOKENS
-
-
-def similar_pairs(
-    left: DataFrame, right: DataFrame | None = None, cutoff: float = DEFAULT_CUTOFF
-) -> DataFrame:
-    """Pairs of names (``left_name, right_name``) whose score bounds reach the cutoff.
-
-    ``left`` and ``right`` hold one column ``name`` of distinct non-null
-    names. With ``right`` omitted, the left names are paired among
-    themselves (each unordered pair once, ``left_name < right_name``). The
-    result is a superset of every pair scoring at least ``cutoff`` in either
-    direction, since all bounds are symmetric.
-
-    Each side's names are numbered and tokenized once (a written table, so
-    every branch sees the same numbers). Candidates come from the equi-join
-    of prefix tokens. Per pair, one aggregate over integer ids counts the
-    shared prefix tokens and finds the last one's positions; every shared
-    token not yet counted lies after those positions in both names, which
-    bounds the overlap without touching the full token arrays (positional
-    filtering). Only pairs passing that bound are checked against the exact
-    overlap.
-    """
-    self_join = right is None
-    lp = materialize(name_profile(left).withColumn("id", F.monotonically_increasing_id()))
-    rp = lp if self_join else materialize(name_profile(right).withColumn("id", F.monotonically_increasing_id()))
-    all_tokens = _tokens(lp)
-    if not self_join:
-        all_tokens = all_tokens.unionByName(_tokens(rp))
-    freq = all_tokens.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-
-    lpre = _prefixes(lp, freq, cutoff)
-    rpre = lpre if self_join else _prefixes(rp, freq, cutoff)
-    a = lpre.select(F.col("id").alias("lid"), F.col("n").alias("ln"), "token", F.col("pos").alias("lpos"))
-    b = rpre.select(F.col("id").alias("rid"), F.col("n").alias("rn"), "token", F.col("pos").alias("rpos"))
-    if _fits_broadcast(rp, cutoff):
-        # The right prefixes are small (checked): broadcast them, and keep the
-        # left prefixes hash-partitioned by name, so the per-pair aggregate
-        # below needs no shuffle of the candidate rows.
-        joined = a.repartition("lid").join(F.broadcast(b), "token")
-    else:
-        joined = a.join(b, "token")
-    if self_join:
-        joined = joined.where(F.col("lid") < F.col("rid"))
-    per_pair = joined.groupBy("lid", "rid").agg(
-        F.max("ln").alias("ln"),
-        F.max("rn").alias("rn"),
-        F.count(F.lit(1)).alias("seen"),
-        F.max("lpos").alias("lpos"),
-        F.max("rpos").alias("rpos"),
-    )
-    most_shared = F.col("seen") + F.least(F.col("ln") - 1 - F.col("lpos"), F.col("rn") - 1 - F.col("rpos"))
-    plausible = F.coalesce(
-        (length_bound(F.col("ln"), F.col("rn")) >= F.lit(cutoff))
-        & (F.lit(2.0) * most_shared / (F.col("ln") + F.col("rn")) >= F.lit(cutoff)),
-        F.lit(False),
-    )
-    pairs = per_pair.where(plausible).select("lid", "rid")
-
-    lsel = lp.select(F.col("id").alias("lid"), F.col("name").alias("left_name"), F.col("n").alias("ln"),
-                     F.col("tokens").alias("lt"))
-    rsel = rp.select(F.col("id").alias("rid"), F.col("name").alias("right_name"), F.col("n").alias("rn"),
-                     F.col("tokens").alias("rt"))
-    # Wrapped in coalesce so no not-null predicate on the token columns is
-    # inferred and pushed down to the raw rows.
-    within = F.coalesce(
-        overlap_bound(F.col("lt"), F.col("rt"), F.col("ln"), F.col("rn")) >= F.lit(cutoff), F.lit(False)
-    )
-    out = _spread(pairs).join(lsel, "lid").join(rsel, "rid").where(within).select("left_name", "right_name")
-    if self_join:
-        out = out.select(
-            F.least("left_name", "right_name").alias("left_name"),
-            F.greatest("left_name", "right_name").alias("right_name"),
-        )
-    return _spread(out)
-
-
 def fuzzy_candidates(
     to_resolve: DataFrame, cost: DataFrame, cutoff: float = DEFAULT_CUTOFF
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from shortfall.functions.deals import deal_free, deal_paid, deal_status
 from shortfall.functions.numbers import coerce_number, exact_sum, is_plain_number
 from shortfall.functions.similarity import DEFAULT_CUTOFF, gestalt_ratio
 from shortfall.functions.text import clean_key, digit_runs, is_blank
-from shortfall.operators.matching import similar_pairs
+from shortfall.operators.name_index import similar_pairs
 
 NUMBER_COLUMNS = ("quantity", "free_qty", "selling_price")
 

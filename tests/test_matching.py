@@ -7,8 +7,10 @@ from difflib import SequenceMatcher
 
 import pytest
 
+from shortfall.operators import name_index
 from shortfall.operators.approximate import lsh_candidates
-from shortfall.operators.matching import fuzzy_candidates, similar_pairs
+from shortfall.operators.matching import fuzzy_candidates
+from shortfall.operators.name_index import similar_pairs
 from shortfall.operators.quality import cost_near_duplicates
 
 ALPHABET = "ABCDEFGHIJ 0123-"
@@ -36,6 +38,9 @@ def _variants(rng: random.Random, count: int) -> list[str]:
     out.add("A" * 29 + "B")
     out.add("X" * 205 + "AB")
     out.add("X" * 201 + "ABC")
+    for n in (55, 63, 64, 65, 80):  # around the length beyond which names are indexed otherwise
+        out.add("".join(rng.choice("ABC") for _ in range(n)))
+        out.add("AB C" * (n // 4) + "X")
     return sorted(n for n in out if n)
 
 
@@ -43,20 +48,22 @@ def _names_df(spark, names, col="name"):
     return spark.createDataFrame([(n,) for n in names], f"{col} string")
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_fuzzy_candidates_equal_brute_force(spark, seed):
+@pytest.mark.parametrize("seed, cutoff, broadcast", [(1, 0.75, True), (2, 0.75, False), (3, 0.4, True)])
+def test_fuzzy_candidates_equal_brute_force(spark, monkeypatch, seed, cutoff, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(name_index, "BROADCAST_KEYS", 0)
     rng = random.Random(seed)
     pool = _variants(rng, 120)
     rng.shuffle(pool)
     cost_names, sales_names = pool[: len(pool) // 2], pool[len(pool) // 2:]
     cost = _names_df(spark, cost_names, "product_name")
     got = {(r.sales_name, r.cost_name): r.score
-           for r in fuzzy_candidates(_names_df(spark, sales_names), cost, 0.75).collect()}
+           for r in fuzzy_candidates(_names_df(spark, sales_names), cost, cutoff).collect()}
     want = {}
     for s in sales_names:
         for c in cost_names:
             score = SequenceMatcher(None, c, s).ratio()
-            if score >= 0.75:
+            if score >= cutoff:
                 want[(s, c)] = score
     assert got == want
 
