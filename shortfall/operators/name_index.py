@@ -14,7 +14,7 @@ to the cutoff. The exact overlap is then taken on these.
 
 One shared token suffices for pairs of very short names. Long names would have too
 many pairs of tokens, so they and all that could match them are also kept under
-single tokens.
+single tokens. With a low cutoff, all names are kept under single tokens only.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from shortfall.session import materialize
 
 #: Names up to this length are found by pairs of tokens only.
 LONG_NAME = 64
+#: Below this cutoff, names share too few tokens for pairs of them to tell much.
+LEAST_CUTOFF_FOR_PAIRS = 0.3
 #: 64-bit words of a signature.
 SIGNATURE_WORDS = 3
 # Most keys of one side that are broadcast to every task (about 80 bytes each);
@@ -78,8 +80,10 @@ def _keys(ranked: Column, n: Column, cutoff: float) -> Column:
     def entry(found: int, last: Column, *tokens: Column) -> Column:
         return F.struct(F.xxhash64(*tokens).alias("key"), F.lit(found).alias("found"), last.alias("last"))
 
-    pairs = F.flatten(F.transform(first(2), lambda y, i: F.transform(F.slice(ranked, F.lit(1), i), lambda x: entry(2, i, x, y))))
     singles = F.transform(first(1), lambda x, i: entry(1, i, x))
+    if cutoff < LEAST_CUTOFF_FOR_PAIRS:
+        return singles
+    pairs = F.flatten(F.transform(first(2), lambda y, i: F.transform(F.slice(ranked, F.lit(1), i), lambda x: entry(2, i, x, y))))
     none = F.slice(singles, 1, 0)
     by_pairs = (n >= 2) & (n <= LONG_NAME)
     by_singles = (n > LONG_NAME * share) | (n <= 2.0 / cutoff - 1.0)
@@ -136,18 +140,28 @@ def similar_pairs(left: DataFrame, right: DataFrame | None = None, cutoff: float
     result is a superset of every pair scoring at least ``cutoff`` in either
     direction, since all bounds are symmetric.
     """
-    # Written once, so every branch sees the same ids.
-    lp = materialize(name_profile(left).withColumn("id", F.monotonically_increasing_id()))
-    rp = None if right is None else materialize(name_profile(right).withColumn("id", F.monotonically_increasing_id()))
-    pairs = candidate_pairs(lp, rp, cutoff)
-    one = lp.select(F.col("id").alias("lid"), F.col("name").alias("left_name"), F.col("n").alias("ln"), F.col("tokens").alias("lt"))
-    two = (lp if rp is None else rp).select(
-        F.col("id").alias("rid"), F.col("name").alias("right_name"), F.col("n").alias("rn"), F.col("tokens").alias("rt"))
-    within = overlap_bound(F.col("lt"), F.col("rt"), F.col("ln"), F.col("rn")) >= F.lit(cutoff)
-    out = spread(pairs).join(one, "lid").join(two, "rid").where(within).select("left_name", "right_name")
+    lp = numbered(left)
+    rp = None if right is None else numbered(right)
+    out = bounded_pairs(lp, rp, cutoff).select("left_name", "right_name")
     if right is None:
         out = out.select(
             F.least("left_name", "right_name").alias("left_name"),
             F.greatest("left_name", "right_name").alias("right_name"),
         )
     return spread(out)
+
+
+def numbered(names: DataFrame) -> DataFrame:
+    """Profiles of distinct names with an ``id``, written once so that every branch sees the same ids."""
+    return materialize(name_profile(names.select("name")).withColumn("id", F.monotonically_increasing_id()))
+
+
+def bounded_pairs(left: DataFrame, right: DataFrame | None, cutoff: float) -> DataFrame:
+    """``left_name, right_name, bound`` of numbered names, where ``bound`` (the most they could score) reaches ``cutoff``."""
+    pairs = candidate_pairs(left, right, cutoff)
+    one = left.select(F.col("id").alias("lid"), F.col("name").alias("left_name"), F.col("n").alias("ln"), F.col("tokens").alias("lt"))
+    two = (left if right is None else right).select(
+        F.col("id").alias("rid"), F.col("name").alias("right_name"), F.col("n").alias("rn"), F.col("tokens").alias("rt"))
+    bound = overlap_bound(F.col("lt"), F.col("rt"), F.col("ln"), F.col("rn"))
+    return spread(pairs).join(one, "lid").join(two, "rid").select("left_name", "right_name", bound.alias("bound")).where(
+        F.col("bound") >= cutoff)

@@ -114,7 +114,8 @@ def price_lines(
 
     ``sales`` is conformed sales (``product_name`` is the cleaned name);
     ``table`` comes from ``price_table``. Lines whose name resolves to nothing
-    drop out. Extra sales columns listed in the table are carried along.
+    drop out. Extra sales columns are carried along, as are ``clean_name`` (the
+    name before its correction) and ``unrounded_required_sp``.
     """
     joined = sales.withColumnRenamed("product_name", "clean_name").join(table, "clean_name")
     esp = effective_selling_price(F.col("selling_price"), F.col("quantity"), F.col("free_qty"))
@@ -139,6 +140,8 @@ def price_lines(
         round4(adj).alias("adj_per_unit"),
         round4(total).alias("total_adjustment"),
         round4(strips).alias("adj_qty_strips"),
+        "clean_name",
+        F.col("required_sp").alias("unrounded_required_sp"),
         *extra,
     )
 

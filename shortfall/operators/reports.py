@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shortfall.functions.dates import utc_date, utc_month
-from shortfall.functions.numbers import exact_mean, exact_sum, exact_sum_where
+from shortfall.functions.numbers import exact_mean, exact_sum, exact_sum_where, round4
+from shortfall.functions.pricing import DEFAULT_TAX_RATE, line_adjustment, unit_shortfall, with_tax
 from shortfall.operators.ordering import with_positions
 
 
@@ -323,3 +324,42 @@ def price_drift(detail: DataFrame) -> DataFrame:
         F.count_if(has_claim()).alias("lines_with_adj"),
         exact_sum(F.col("total_adjustment")).alias("total_adjustment"),
     )
+
+
+def free_goods_claims(detail: DataFrame, tax_rate: float = DEFAULT_TAX_RATE) -> DataFrame:
+    """Per customer, the part of the claim that free goods caused, and the part that the selling price caused.
+
+    ``price_adjustment`` is the claim had no free units been given;
+    ``free_goods_adjustment`` is the rest. Lines without a defined claim count in
+    neither. ``detail`` is the wide one, with ``unrounded_required_sp``.
+    """
+    shortfall = unit_shortfall(F.col("unrounded_required_sp"), with_tax(F.col("selling_price"), tax_rate))
+    claim, by_price = F.col("total_adjustment"), round4(line_adjustment(shortfall, F.col("quantity")))
+    defined = claim.isNotNull()
+    return detail.where(F.col("party_name").isNotNull()).groupBy("party_name").agg(
+        F.coalesce(F.sum(F.when(defined, F.col("free_qty"))), F.lit(0.0)).alias("free_units"),
+        exact_sum_where(defined, by_price).alias("price_adjustment"),
+        exact_sum_where(defined, claim - by_price).alias("free_goods_adjustment"),
+        exact_sum(claim).alias("total_adjustment"),
+    )
+
+
+def doubtful_claims(detail: DataFrame, repeated_names: DataFrame, incomplete_loads: DataFrame) -> DataFrame:
+    """Each customer's claims by what makes them doubtful.
+
+    ``doubts`` lists, joined by commas: ``name_corrected``, ``price_unreadable``
+    (so the whole required price is claimed), ``cost_repeated`` (the cost list has
+    the product several times, and each time counts) and ``load_incomplete``.
+    ``detail`` carries ``load_id`` and the flag ``price_unreadable``;
+    ``repeated_names`` has ``product_name``, ``incomplete_loads`` has ``load_id``.
+    """
+    claims = detail.where(F.col("party_name").isNotNull() & has_claim()).groupBy(
+        "party_name", "product_name", "load_id", "price_unreadable",
+        (F.col("clean_name") != F.col("product_name")).alias("name_corrected"),
+    ).agg(*claim_totals())
+    marked = claims.join(repeated_names.select("product_name", F.lit(True).alias("cost_repeated")), "product_name", "left").join(
+        incomplete_loads.select("load_id", F.lit(True).alias("load_incomplete")), "load_id", "left")
+    doubts = [F.when(F.col(c), c) for c in ("name_corrected", "price_unreadable", "cost_repeated", "load_incomplete")]
+    return marked.groupBy("party_name", F.concat_ws(",", *doubts).alias("doubts")).agg(
+        F.sum("lines").alias("lines"), exact_sum(F.col("total_adjustment")).alias("total_adjustment"),
+        exact_sum(F.col("total_strips")).alias("total_strips"))

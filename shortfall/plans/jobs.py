@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shortfall.functions.numbers import is_plain_number
 from shortfall.functions.similarity import DEFAULT_CUTOFF
-from shortfall.operators import approximate, clusters, quality, reports
+from shortfall.operators import approximate, clusters, quality, reports, restatements, worklist
 from shortfall.operators.conform import conform_cost, conform_sales
 from shortfall.operators.loads import (
     LINE_COLUMNS,
@@ -41,7 +42,7 @@ from shortfall.operators.pricing import (
     selling_price_report,
 )
 from shortfall.plans import publish
-from shortfall.plans.reconcile import current_names, reconcile, reconcile_tables
+from shortfall.plans.reconcile import current_names, reconcile, reconcile_loads, reconcile_tables, resolve
 from shortfall.session import materialize
 from shortfall.sources import workbooks
 from shortfall.streaming import upserts
@@ -49,6 +50,7 @@ from shortfall.sources.tables import (
     COST_TABLE,
     LINES_TABLE,
     LOADS_TABLE,
+    NOTES_TABLE,
     REQUIRED_SALES_COLUMNS,
     WORKBOOKS_TABLE,
     read_inputs,
@@ -238,6 +240,14 @@ def cost_near_duplicates(spark: SparkSession, data_dir: str, cutoff: float = DEF
     return quality.cost_near_duplicates(conformed_cost(spark, data_dir), cutoff)
 
 
+def missing_cost_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold products missing from the cost list, by sales value, each with its nearest cost-list name."""
+    cost_raw, lines, loads = read_inputs(spark, data_dir)
+    cost = conform_cost(cost_raw)
+    resolution = resolve(current_names(lines, loads), cost)
+    return worklist.missing_costs(lines, loads, resolution, cost)
+
+
 def strength_mismatch_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     run = reconcile_tables(spark, data_dir)
     corrected = corrected_sales(run.sales, run.resolution)
@@ -375,6 +385,46 @@ def claim_notes_by_party(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(out_dir)
 
 
+def free_goods_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.free_goods_claims(reconcile_tables(spark, data_dir).detail_wide)
+
+
+def doubtful_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each customer's claim rests on guessed names, unreadable prices, repeated costs or incomplete loads."""
+    cost_raw, lines, loads = read_inputs(spark, data_dir)
+    sales = current_lines(lines, loads, ["line_id", *REQUIRED_SALES_COLUMNS, "load_id"]).withColumn(
+        "price_unreadable", ~is_plain_number(F.col("selling_price")))
+    run = reconcile(cost_raw, sales, names=current_names(lines, loads), carry=("load_id", "price_unreadable"))
+    repeated = run.cost.groupBy("product_name").count().where("count > 1")
+    return reports.doubtful_claims(run.detail_wide, repeated, load_completeness(lines, loads).where("not complete"))
+
+
+# Late and repeated uploads ------------------------------------------------------
+
+
+def claim_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims of each invoice month as known at each month-end."""
+    cost_raw, lines, loads = read_inputs(spark, data_dir)
+    closings = restatements.closing_months(loads)
+    spans = materialize(restatements.loads_at_closings(loads, closings))
+    run = reconcile_loads(cost_raw, lines, spans, carry=("invoice_date",))
+    return restatements.claim_development(run.detail_wide, spans, closings)
+
+
+def claim_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose claim changed when their file was sent again."""
+    cost_raw, lines, loads = read_inputs(spark, data_dir)
+    run = reconcile_loads(cost_raw, lines, restatements.newest_two(loads), carry=("invoice_no",))
+    return restatements.claim_restatements(run.detail_wide, loads)
+
+
+def claims_awaiting_note(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims that changed after the customer's note for the month was sent."""
+    cost_raw, lines, loads = read_inputs(spark, data_dir)
+    run = reconcile_loads(cost_raw, lines, loads, carry=("invoice_no", "invoice_date"))
+    return restatements.claims_awaiting_note(run.detail_wide, loads, read_table(spark, data_dir, NOTES_TABLE))
+
+
 def claims_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = reconcile_tables(spark, data_dir, carry=("load_id",)).detail_wide
     branches = read_table(spark, data_dir, LOADS_TABLE).select("load_id", "branch_code")

@@ -19,7 +19,7 @@ from shortfall.functions.pricing import DEFAULT_MARKUP, DEFAULT_TAX_RATE
 from shortfall.functions.similarity import DEFAULT_CUTOFF
 from shortfall.functions.text import clean_key
 from shortfall.operators.conform import conform_cost, conform_sales
-from shortfall.operators.loads import current_lines, current_loads
+from shortfall.operators.loads import current_lines, current_loads, dedupe_lines
 from shortfall.operators.matching import corrections_from_resolution, unmatched_from_resolution
 from shortfall.operators.pricing import DETAIL_COLUMNS, price_lines, price_table
 from shortfall.session import materialize
@@ -104,6 +104,20 @@ def reconcile_tables(spark: SparkSession, data_dir: str, **params) -> Reconcilia
     return reconcile(cost_raw, current_lines(lines, loads, wanted), names=current_names(lines, loads), **params)
 
 
+def reconcile_loads(
+    cost_raw: DataFrame, lines: DataFrame, load_ids: DataFrame, carry: Sequence[str] = (), **params
+) -> Reconciliation:
+    """The run over the lines of chosen loads, current or not; the wide detail carries ``load_id``.
+
+    Names that only superseded loads have are resolved too.
+    """
+    carry = ("load_id", *carry)
+    chosen = lines.join(load_ids.select("load_id").distinct(), "load_id", "left_semi")
+    names = chosen.select(clean_key(F.col("product_name")).alias("product_name")).distinct()
+    sales = dedupe_lines(chosen, ["line_id", *REQUIRED_SALES_COLUMNS, *carry])
+    return reconcile(cost_raw, sales, names=names, carry=carry, **params)
+
+
 def current_names(lines: DataFrame, loads: DataFrame) -> DataFrame:
     """Distinct cleaned product names of the current loads' lines.
 

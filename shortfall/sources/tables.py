@@ -16,6 +16,7 @@ COST_TABLE = "cost_entries"
 LOADS_TABLE = "sales_loads"
 LINES_TABLE = "invoice_lines"
 WORKBOOKS_TABLE = "workbook_files"
+NOTES_TABLE = "sent_notes"
 
 # Columns each input must carry before any job starts.
 REQUIRED_COST_COLUMNS = ("product_name", "purchase_price")
