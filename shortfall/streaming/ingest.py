@@ -1,7 +1,7 @@
-"""Structured Streaming jobs over landing folders of sales lines and uploads.
+"""Structured Streaming over landing folders of sales lines, and the exactly-once raw table.
 
-Sales lines and load records land as Parquet files in folders. Each job
-reads its folder as a stream; every micro-batch is handled in
+Sales lines land as Parquet files in a folder, which is read as a stream. Every
+micro-batch is handled in
 ``foreachBatch`` and written to persistent tables keyed so that replaying a
 batch (after a crash, Spark re-runs the last uncommitted batch with the same
 id) changes nothing. Progress lives in the checkpoint location, so a stopped
@@ -16,17 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shortfall.functions.numbers import SCALE, huge_part, ten_thousandths
-from shortfall.operators.pricing import DETAIL_COLUMNS
-from shortfall.session import materialize
-from shortfall.streaming.tables import (
-    VERSION_COLUMNS,
-    _exists,
-    merge_file_versions,
-    read_versioned,
-    with_load_versions,
-)
-
+from shortfall.streaming.tables import _exists
 
 # Raw tables are partitioned by a hash bucket of the upload. Copies of a line
 # are identical, so they share their upload and its bucket: to drop lines
@@ -42,7 +32,7 @@ def _load_bucket():
 
 def _unseen(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
     """``rows`` minus lines already stored by other batches, reading only the batch's buckets."""
-    existing = _read_if_exists(spark, table_dir)
+    existing = read_if_exists(spark, table_dir)
     if existing is None:
         return rows
     buckets = [r[0] for r in rows.select(LOAD_BUCKET).distinct().collect()]
@@ -50,11 +40,11 @@ def _unseen(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id: int)
     return rows.join(seen.select(LOAD_BUCKET, "line_id"), [LOAD_BUCKET, "line_id"], "left_anti")
 
 
-def _stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int) -> DataFrame:
+def landed(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def drain(stream: DataFrame, handler, checkpoint: str) -> None:
     """Drain everything available now, then stop (the job is re-run as files land)."""
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(
         availableNow=True
@@ -62,8 +52,11 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if _exists(spark, path) else None
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None before it was first written; a table without rows so far needs ``schema``."""
+    if not _exists(spark, path):
+        return None
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 # Exactly-once raw ingest --------------------------------------------------------
@@ -94,155 +87,5 @@ def ingest_lines(
         )
         rows.unpersist()
 
-    _run(_stream(spark, source_dir, schema, files_per_batch), handle, checkpoint)
+    drain(landed(spark, source_dir, schema, files_per_batch), handle, checkpoint)
     return spark.read.parquet(table_dir).drop("batch_id", LOAD_BUCKET)
-
-
-# Load completeness alerts -------------------------------------------------------
-
-
-def track_load_alerts(
-    spark: SparkSession,
-    lines_dir: str,
-    loads_dir: str,
-    state_dir: str,
-    checkpoint: str,
-    lines_schema: StructType,
-    loads_schema: StructType,
-    files_per_batch: int = 1,
-) -> DataFrame:
-    """Follow both landing folders and return the uploads whose arrived rows differ from the declared.
-
-    Arrivals are kept as a set of ``(load_id, line_id)`` partitioned by batch,
-    so each line counts once however often it is delivered; load records are
-    kept the same way. The alert view joins the per-load arrival counts with
-    the declared counts, one row per alerting upload.
-    """
-    arrivals_dir = f"{state_dir}/arrivals"
-    loads_table = f"{state_dir}/loads"
-
-    def handle_lines(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("load_id", "line_id").distinct().withColumn(LOAD_BUCKET, _load_bucket()).persist()
-        _unseen(spark, rows, arrivals_dir, batch_id).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_BUCKET, "batch_id").parquet(arrivals_dir)
-        rows.unpersist()
-
-    def handle_loads(batch: DataFrame, batch_id: int) -> None:
-        batch.select("load_id", "source_file", "declared_rows").distinct().withColumn(
-            "batch_id", F.lit(batch_id)
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            loads_table
-        )
-
-    _run(_stream(spark, loads_dir, loads_schema, files_per_batch), handle_loads, f"{checkpoint}/loads")
-    _run(_stream(spark, lines_dir, lines_schema, files_per_batch), handle_lines, f"{checkpoint}/lines")
-    return load_alerts(spark, state_dir)
-
-
-def load_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current alerts: uploads whose distinct arrived lines differ from the declared count."""
-    loads = spark.read.parquet(f"{state_dir}/loads").drop("batch_id").distinct()
-    arrivals = _read_if_exists(spark, f"{state_dir}/arrivals")
-    if arrivals is not None:
-        arrivals = arrivals.drop(LOAD_BUCKET)
-    if arrivals is None:
-        counts = loads.select("load_id", F.lit(0).cast("long").alias("arrived_rows")).limit(0)
-    else:
-        counts = arrivals.groupBy("load_id").agg(F.count_distinct("line_id").alias("arrived_rows"))
-    return (
-        loads.join(counts, "load_id", "left")
-        .select("load_id", "source_file", "declared_rows",
-                F.coalesce("arrived_rows", F.lit(0)).cast("long").alias("arrived_rows"))
-        .where(F.col("arrived_rows") != F.col("declared_rows"))
-    )
-
-
-# Running claims per customer ------------------------------------------------------
-
-
-def stream_party_claims(
-    spark: SparkSession,
-    lines_dir: str,
-    state_dir: str,
-    checkpoint: str,
-    lines_schema: StructType,
-    cost_raw: DataFrame,
-    loads: DataFrame,
-    files_per_batch: int = 1,
-) -> DataFrame:
-    """Keep claim totals per customer current as lines land; returns the final totals.
-
-    Each batch is priced and merged into a claims table by upload version (a
-    revised file retracts its earlier claims, repeated deliveries count once).
-    Then only the touched files' per-customer contributions are recomputed
-    and merged, and the totals are the sum of the contributions, so a batch
-    never rescans the whole claims table.
-
-    Lines may land before their upload is in ``loads``. They are kept and
-    priced by the first run whose ``loads`` has it. Each run also starts by
-    retracting files of which ``loads`` now has a newer upload, even one that
-    brings no lines.
-    """
-    from shortfall.plans.reconcile import reconcile
-
-    claims_dir = f"{state_dir}/claims"
-    parts_dir = f"{state_dir}/contributions"
-    early_dir = f"{state_dir}/early_lines"
-    versions = loads.select("source_file", "load_id", F.col("loaded_at").alias("load_loaded_at"))
-
-    def price(batch: DataFrame, touched: DataFrame) -> None:
-        lines = with_load_versions(batch.distinct(), loads)
-        # Every known upload of a touched file competes, so the latest one wins
-        # even before (or without) its own lines arriving.
-        file_versions = versions.join(touched, "source_file", "left_semi")
-        run = reconcile(cost_raw, lines, carry=VERSION_COLUMNS)
-        merge_file_versions(spark, claims_dir, run.detail_wide.select(*DETAIL_COLUMNS, *VERSION_COLUMNS),
-                            file_versions)
-        claims = read_versioned(spark, claims_dir).join(touched, "source_file", "left_semi")
-        parts = claims.where(F.col("party_name").isNotNull()).groupBy("party_name", *VERSION_COLUMNS).agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("total_adjustment") > 0).alias("lines_with_adj"),
-            F.sum("quantity").alias("total_qty"),
-            F.coalesce(F.sum(ten_thousandths(F.col("total_adjustment"))), F.lit(0)).alias("adj_units"),
-            F.coalesce(F.sum(ten_thousandths(F.col("adj_qty_strips"))), F.lit(0)).alias("strip_units"),
-            F.coalesce(F.sum(huge_part(F.col("total_adjustment"))), F.lit(0.0)).alias("huge_adj"),
-            F.coalesce(F.sum(huge_part(F.col("adj_qty_strips"))), F.lit(0.0)).alias("huge_strips"),
-        )
-        merge_file_versions(spark, parts_dir, parts, file_versions, whole_uploads=True)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.join(loads, "load_id", "left_anti").select(*lines_schema.names).withColumn(
-            "batch_id", F.lit(batch_id)
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(early_dir)
-        price(batch, batch.join(loads, "load_id", "left_semi").select("source_file").distinct())
-
-    stored = read_versioned(spark, claims_dir)
-    if stored is not None:
-        early = spark.read.schema(lines_schema).parquet(early_dir) if _exists(spark, early_dir) else None
-        early = spark.createDataFrame([], lines_schema) if early is None else early.select(*lines_schema.names)
-        early = materialize(early.join(loads, "load_id", "left_semi"))
-        newest = versions.groupBy("source_file").agg(F.max(F.struct("load_loaded_at", "load_id")).alias("w"))
-        outdated = stored.select("source_file", "load_id").distinct().join(newest, "source_file").where(
-            F.col("load_id") != F.col("w.load_id"))
-        touched = materialize(outdated.select("source_file").union(early.select("source_file")).distinct())
-        if not touched.isEmpty():
-            price(early, touched)
-    _run(_stream(spark, lines_dir, lines_schema, files_per_batch), handle, checkpoint)
-    return party_totals(spark, state_dir)
-
-
-def party_totals(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Claim totals per customer summed from the per-file contributions."""
-    parts = read_versioned(spark, f"{state_dir}/contributions")
-    return (
-        parts.groupBy("party_name")
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.sum("lines_with_adj").alias("lines_with_adj"),
-            F.sum("total_qty").alias("total_qty"),
-            (F.sum("adj_units").cast("double") / F.lit(SCALE) + F.sum("huge_adj")).alias("total_adjustment"),
-            (F.sum("strip_units").cast("double") / F.lit(SCALE) + F.sum("huge_strips")).alias("total_strips"),
-        )
-        .orderBy(F.desc("total_adjustment"), F.asc("party_name"))
-    )
