@@ -54,6 +54,11 @@ def current_loads(loads: DataFrame) -> DataFrame:
     )
 
 
+def delivered_lines(lines: DataFrame, loads: DataFrame) -> DataFrame:
+    """Lines of current loads with repeated deliveries, for uses that repeats cannot change."""
+    return lines.join(current_loads(loads).select("load_id"), "load_id", "left_semi")
+
+
 def current_lines(
     lines: DataFrame, loads: DataFrame, columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -64,8 +69,7 @@ def current_lines(
     only on the tables, not on the order loads arrived. ``columns`` limits the
     output (and the deduplication shuffle) to the columns a job needs.
     """
-    keep = current_loads(loads).select("load_id")
-    return dedupe_lines(lines.join(keep, "load_id", "left_semi"), columns)
+    return dedupe_lines(delivered_lines(lines, loads), columns)
 
 
 def load_completeness(lines: DataFrame, loads: DataFrame) -> DataFrame:
@@ -111,7 +115,8 @@ def revision_diff(lines: DataFrame, loads: DataFrame) -> DataFrame:
         F.max(F.when(F.col("version") == 2, F.col("load_id"))).alias("previous_load_id"),
     ).where(F.col("previous_load_id").isNotNull())
 
-    rows = dedupe_lines(lines, ["line_id", "load_id", "source_row", *COMPARED_COLUMNS]).drop("line_id")
+    compared = revised.select(F.explode(F.array("current_load_id", "previous_load_id")).alias("load_id"))
+    rows = dedupe_lines(lines.join(compared, "load_id", "left_semi"), ["line_id", "load_id", "source_row", *COMPARED_COLUMNS]).drop("line_id")
     cur = rows.join(
         revised.select("source_file", F.col("current_load_id").alias("load_id"), "current_load_id"),
         "load_id",

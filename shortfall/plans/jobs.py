@@ -23,6 +23,7 @@ from shortfall.operators.loads import (
     LINE_COLUMNS,
     current_lines,
     dedupe_lines,
+    delivered_lines,
     load_completeness,
     revision_diff,
 )
@@ -108,20 +109,26 @@ def conformed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    cost_raw, _, _ = read_inputs(spark, data_dir)
-    return quality.normalized_names(cost_raw, _current_raw(spark, data_dir, ["line_id", "product_name"]))
+    cost_raw, lines, loads = read_inputs(spark, data_dir)
+    return quality.normalized_names(cost_raw, delivered_lines(lines, loads))
 
 
 def coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    cost_raw, _, _ = read_inputs(spark, data_dir)
-    sales = _current_raw(spark, data_dir, ["line_id", "quantity", "free_qty", "selling_price"])
-    return quality.number_readings(cost_raw, sales)
+    cost_raw, lines, loads = read_inputs(spark, data_dir)
+    return quality.number_readings(cost_raw, delivered_lines(lines, loads))
 
 
 def input_preview(spark: SparkSession, data_dir: str, rows: int = 60) -> DataFrame:
-    """First raw rows of each input in sheet order, before any cleaning."""
+    """First raw rows of each input in sheet order, before any cleaning.
+
+    The first sales lines are found by their place in the sheets alone; their
+    other columns are read afterwards.
+    """
     cost_raw = read_table(spark, data_dir, COST_TABLE)
-    sales_raw = _current_raw(spark, data_dir)
+    _, lines, loads = read_inputs(spark, data_dir)
+    place = ["source_file", "source_row", "line_id"]
+    first = current_lines(lines, loads, place).orderBy(*place).limit(rows)
+    sales_raw = lines.join(F.broadcast(first.select("line_id")), "line_id", "left_semi").select(*place, *REQUIRED_SALES_COLUMNS).distinct()
     null = F.lit(None).cast("string")
     cost = (
         cost_raw.orderBy("source_file", "source_row", "cost_row_id").limit(rows)
@@ -194,8 +201,8 @@ def distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    cost, sales = _conformed(spark, data_dir)
-    return exact_names(sales, cost)
+    cost_raw, _, _ = read_inputs(spark, data_dir)
+    return exact_names(_sales_names(spark, data_dir), conform_cost(cost_raw))
 
 
 def names_to_resolve_job(spark: SparkSession, data_dir: str) -> DataFrame:
