@@ -16,8 +16,11 @@ No bucket emits all its pairs. Members are first compared on their full sets
 with the bucket's hub, the member that shares most buckets, which ties a group
 of copies to its original. Pairs that stay apart are compared directly in small
 buckets. In large ones, two texts that are not both close to the hub can only be
-close to each other if they share an edit (a shingle that the hub lacks) or are
-shorter than the hub: only such pairs are compared further.
+close to each other if they share an edit (a shingle that the hub lacks) or one is
+shorter than the hub. Such texts form groups of their own. A large group is dealt
+out in chunks, and each pair of chunks is compared by bitmaps of the sets, which show
+at least how much two sets differ. Only pairs that these leave open are emitted and
+compared in full, so no link is lost.
 
 Rows are told apart by a key made of ``doc_id`` and text, so a null or reused
 ``doc_id`` hides no copy. Documents without words are linked with nothing.
@@ -45,6 +48,8 @@ SIMILAR_PERCENT = 75
 BANDS, ROWS = 48, 5
 #: Buckets up to this size have their remaining pairs compared directly.
 SMALL_BUCKET = 16
+#: Bits of a set's bitmap, and how many texts of a large group meet the same number of others in a task.
+BITS, CHUNK = 2048, 1024
 
 _EMPTY = np.uint64(2**64 - 1)
 _ROUND = 0x9E3779B97F4A7C15
@@ -174,17 +179,87 @@ def _all_pairs(members: DataFrame) -> DataFrame:
     return few.join(other, "bucket").where((F.col("node") < F.col("hub")) & (F.col("label") != F.col("other"))).select("hub", "node")
 
 
-def _shorter_pairs(compared: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs around one hub that could be similar without a shared edit: both share enough with the hub."""
-    known = compared.where("large").select("hub", "node", "in_node", "both").join(labels, "node", "left").withColumn(
-        "label", F.coalesce("label", "node"))
-    reach = F.floor(F.col("both") * (100 + SIMILAR_PERCENT) / SIMILAR_PERCENT)  # most that both sizes may add up to
-    one = known.select(F.col("hub").alias("around"), "node", "in_node", "label", reach.alias("reach"))
-    two = one.toDF("around", "hub", "in_hub", "other", "far")
-    total = F.col("in_node") + F.col("in_hub")
-    return one.join(two, "around").where(
-        (F.col("node") < F.col("hub")) & (F.col("label") != F.col("other")) & (total <= F.least("reach", "far"))
-    ).select("hub", "node")
+def _near_shorter_texts(compared: DataFrame, labels: DataFrame) -> DataFrame:
+    """``bucket, node, label`` of texts around one hub that could be similar without a shared edit.
+
+    What such texts share, the hub has too. So one of them is apart from the hub,
+    and the other is short enough for what that one shares with the hub.
+    """
+    around = compared.where("large").select("hub", "node", "in_node", "both").join(labels, "node", "left").join(
+        labels.toDF("hub", "hub_label"), "hub", "left")
+    room = F.floor(F.col("both") * (100 + SIMILAR_PERCENT) / SIMILAR_PERCENT) - F.col("in_node")  # for the other text's shingles
+    apart = F.coalesce("label", "node") != F.coalesce("hub_label", "hub")
+    known = around.select("hub", "node", "in_node", F.coalesce("label", "node").alias("label"), F.when(apart, room).alias("room"))
+    widest = known.groupBy("hub").agg(F.max("room").alias("widest"), F.min("in_node").alias("shortest"))
+    return known.join(widest, "hub").where(
+        (F.col("in_node") <= F.col("widest")) | (F.col("room") >= F.col("shortest"))
+    ).select(F.xxhash64("hub", F.lit("around")).alias("bucket"), "node", "label")
+
+
+def _bitmaps(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, in_node, bits``: the size of each set and which of ``BITS`` classes of shingles it has."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(1).value_lengths().to_numpy()
+            bits = np.zeros((len(sizes), BITS), bool)
+            shingles = batch.column(1).flatten().to_numpy().view(np.uint64)
+            bits[np.repeat(np.arange(len(sizes)), sizes), (shingles % np.uint64(BITS)).astype(np.int64)] = True
+            yield pa.record_batch({
+                "node": batch.column(0), "in_node": sizes.astype(np.int64),
+                "bits": pa.array([row.tobytes() for row in np.packbits(bits, axis=1)], pa.binary())})
+
+    return sets.join(nodes, "node", "left_semi").select("node", "shingles").transform(
+        map_batches, mark, "node long, in_node long, bits binary")
+
+
+def _open_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of different groups in each block of two chunks whose bitmaps do not rule them out."""
+
+    def compare(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        block = pa.Table.from_batches(parts).combine_chunks()
+        side, node, label, size = (block.column(c).to_numpy() for c in ("side", "node", "label", "in_node"))
+        packed = np.frombuffer(b"".join(block.column("bits").to_pylist()), np.uint8).reshape(len(node), -1)
+        bits = np.unpackbits(packed, axis=1).astype(np.float32)
+        first = np.flatnonzero(side == side[0])
+        second = np.flatnonzero(side != side[0]) if block.column("one")[0].as_py() != block.column("two")[0].as_py() else first
+        held = bits.sum(1)
+        apart = held[first, None] + held[second] - 2 * bits[first] @ bits[second].T
+        total = size[first, None] + size[second]
+        # Similar sets differ in at most this share of their joint size.
+        near = (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * total
+        a, b = np.nonzero(near & (label[first, None] != label[second]))
+        a, b = node[first[a]], node[second[b]]
+        return pa.record_batch({"hub": np.maximum(a, b), "node": np.minimum(a, b)})
+
+    key, held = None, []
+    for batch in batches:
+        keys = np.stack([batch.column(i).to_numpy() for i in range(3)], axis=1)
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+        for lo, hi in zip([0, *cuts], [*cuts, len(keys)]):
+            if hi > lo:
+                if held and tuple(keys[lo]) != key:
+                    yield compare(held)
+                    held = []
+                key = tuple(keys[lo])
+                held.append(batch.slice(lo, hi - lo))
+    if held:
+        yield compare(held)
+
+
+def _compared_by_bitmaps(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``hub, node`` of the groups ``bucket, node, label`` that could be similar and have different labels."""
+    same = F.bit_xor(F.xxhash64("node")).alias("same"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("too")
+    groups = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("label").alias("least"), F.max("label").alias("most"), *same)
+    # All shingles of a passage have the same texts, so one of them is enough.
+    groups = groups.where("least != most").groupBy("size", "same", "too").agg(F.min("bucket").alias("bucket"))
+    wanted = materialize(members.join(groups.select("bucket", "size"), "bucket"))
+    chunks = F.ceil(F.col("size") / CHUNK).cast("int")
+    dealt = wanted.join(_bitmaps(sets, wanted.select("node").distinct()), "node").withColumn("side", F.pmod(F.xxhash64("node"), chunks).cast("long"))
+    blocks = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), chunks - 1))).select(
+        "bucket", F.least("side", "other").alias("one"), F.greatest("side", "other").alias("two"), "side", "node", "label", "in_node", "bits")
+    return blocks.repartition("bucket", "one", "two").sortWithinPartitions("bucket", "one", "two", "side").transform(
+        map_batches, _open_pairs, "hub long, node long")
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -211,9 +286,8 @@ def similarity_links(texts: DataFrame, nodes: DataFrame) -> DataFrame:
         buckets.where(F.col("size") <= SMALL_BUCKET).select("bucket", "node", "size").union(shared.select("bucket", "node", "size"))
         .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
     )
-    pairs = _all_pairs(members).union(_shorter_pairs(compared, labels)).union(
-        _with_hubs(members.where(F.col("size") > SMALL_BUCKET), "size").select("hub", "node")
-    )
+    large = members.where(F.col("size") > SMALL_BUCKET).select("bucket", "node", "label").union(_near_shorter_texts(compared, labels))
+    pairs = _all_pairs(members).union(_compared_by_bitmaps(large, sets))
     more = _links(_compare(pairs.distinct().withColumn("large", F.lit(False)), sets))
     return connected(_links(compared).union(more))
 

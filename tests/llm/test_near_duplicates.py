@@ -6,7 +6,9 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pytest
 
+from shortfall.llm import near_duplicates
 from shortfall.llm.near_duplicates import distinct_documents, group_duplicates, sketch
 from tests.llm.conftest import edited, prose
 
@@ -83,3 +85,16 @@ def test_one_row_stays_of_repeated_rows_and_copies_without_id(make_docs):
     found = group_duplicates(docs).collect()
     assert len(found) == len(rows) and sum(r.kept for r in found) == 6
     assert [r.component_id for r in found].count(1) == 5
+
+
+@pytest.mark.parametrize("chunk", [40, near_duplicates.CHUNK])
+def test_form_letters_find_their_partner(make_docs, monkeypatch, chunk):
+    """Made-up letters on one base text, in pairs with the same three of 14 clauses; other letters are not similar enough."""
+    monkeypatch.setattr(near_duplicates, "CHUNK", chunk)
+    base, clauses = prose(80, 165), [prose(81 + i, 45) for i in range(14)]
+    rows = []
+    for number, chosen in enumerate(combinations(clauses, 3)):
+        for half in range(2):
+            rows.append((2 * number + half, " ".join([base, *chosen, prose(1000 + 2 * number + half, 38)]), "a"))
+    found = {r.doc_id: r.component_id for r in group_duplicates(make_docs(rows)).collect()}
+    assert found == {i: i - i % 2 for i in range(len(rows))}
