@@ -156,7 +156,10 @@ def expected_pieces(words: list[str], counts: np.ndarray, columns: np.ndarray, m
 def _words(chunk: str) -> list[str]:
     """Letter runs of a lower-case text, marked at their start, in parts of bounded length."""
     out = []
-    for run in _LETTERS.findall(chunk):
+    runs = _LETTERS.findall(chunk)
+    if not "".join(runs).isalpha():  # numerals such as ½ are neither digits nor letters
+        runs = "".join(c if c.isalpha() else " " for c in " ".join(runs)).split()
+    for run in runs:
         run = WORD_START + run
         out += [run[i : i + MAX_WORD] for i in range(0, len(run), MAX_WORD)]
     return out

@@ -40,12 +40,13 @@ from pyspark.sql import types as T
 from shortfall.llm.batches import map_batches
 from shortfall.session import materialize
 
+# A quote opens a string only right after an equals sign; elsewhere it is a character like others.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe|svg)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
+    r"|<(/?)([a-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=/>]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -53,19 +54,40 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element of this kind ends where another one starts in the same container.
 ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
-BOILERPLATE = frozenset("head nav header footer aside form button select menu dialog".split())
-BOILERPLATE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?|sidebar|footer|header|masthead|cookies?"
-    r"|consent|notices?|popup|modal|newsletter|subscribe|share|sharing|social|related|comments?|replies|pagination"
-    r"|contentinfo|complementary|search)(?:[\s_-]|$)", re.IGNORECASE)
+BOILERPLATE = frozenset("head title nav header footer aside form button select menu dialog".split())
+#: All that can stand in a page's head; anything else ends it.
+HEAD_ONLY = frozenset("html head title meta link base basefont bgsound".split())
+#: Words that name a part of a page which is not its article.
+BOILERPLATE_WORD = re.compile(
+    r"ads?|advert\w*|banner|sponsor\w*|promo\w*|menu|nav\w*|breadcrumbs?|sidebar|footer|header|masthead|cookies?|consent|notices?|popup"
+    r"|modal|newsletter|subscribe|share|sharing|social|related|comments?|commentlist|disqus|replies|respond|pagination|contentinfo"
+    r"|complementary|search", re.IGNORECASE)
+#: Words that say where such a part is, what it is made of or whose it is. With any other word, the name is
+#: one of content that is about the part: "search-form" is boilerplate, "search-algorithms" is not.
+PLAIN_WORD = re.compile(
+    r"\w{0,2}|main|site|page|post|blog|global|top|bottom|left|right|upper|lower|primary|secondary|sub|inner|outer|block|box|bar|area|section"
+    r"|wrap(?:per)?|container|content|column|panel|group|list|items?|links?|widget|slot|unit|form|input|field|results|buttons?|icons?|media"
+    r"|text|image|message|overlay|thread|posts|articles|stories|news|user|reader|mobile|desktop|sticky|fixed|gdpr|privacy|legal|google", re.IGNORECASE)
 #: Names that tell what a page has or how a part is shown, not what the element is.
 MODIFIER = re.compile(r"(?<!\S)(?:\S*[_-])?(?:has|no|with|without)[_-]\S+|(?<!\S)\S+[_-](?:open|closed|enabled|disabled)(?!\S)", re.IGNORECASE)
 #: Elements that are never boilerplate by name.
 CONTENT = frozenset("html body main article".split())
+#: A form with such elements is a page that lies in one, as some servers write them, and not a form to fill in.
+_PAGE_IN_FORM = re.compile(r"!form\b.*/(?:article|main|p|h[1-6])\b")
 _MAIN = re.compile(r"(?:^|/)(?:article|main)\b")
 LONGEST_GROUP = 6
 
 
+def _names_boilerplate(names: str) -> bool:
+    """Whether a class, id or role stands for a part of the page that is not its article."""
+    for name in MODIFIER.sub(" ", names).split():
+        words = [w for w in re.split(r"[_-]|(?<=[a-z])(?=[A-Z])|(?<=\D)(?=\d)", name) if w]
+        known = [bool(BOILERPLATE_WORD.fullmatch(w)) for w in words]
+        if any(known) and all(k or PLAIN_WORD.fullmatch(w) or w.isdigit() for k, w in zip(known, words)):
+            return True
+    return False
+
+
 def read_slots(page: str | None) -> Iterator[tuple[str, str]]:
     """``slot, text`` of each block of text, in page order, with character references decoded.
 
@@ -86,9 +108,13 @@ def read_slots(page: str | None) -> Iterator[tuple[str, str]]:
         tag = (token[3] or "").lower()
         if not tag:
             continue
-        names = " ".join("".join(m) for m in _NAMES.findall(token[4])) if "=" in token[4] else ""
-        odd = tag in BOILERPLATE or bool(
-            names and tag not in CONTENT and BOILERPLATE_NAME.search(names) and BOILERPLATE_NAME.search(MODIFIER.sub(" ", names)))
+        names = ""
+        if "=" in token[4]:
+            names = " ".join("".join(m[1:]) for m in _ATTRIBUTE.findall(token[4]) if m[0].lower() in ("class", "id", "role"))
+        odd = tag in BOILERPLATE or bool(names and tag not in CONTENT and _names_boilerplate(names))
+        if "head" in tags and not token[2] and tag not in HEAD_ONLY:
+            yield from flush()
+            del path[tags.index("head") :], tags[tags.index("head") :]
         if tag in INLINE and not odd and not (token[2] and tag in tags):
             continue
         yield from flush()
@@ -173,6 +199,8 @@ def show(wrapper: tuple[Part, ...]) -> str:
 
 def article_text(blocks: list[tuple[str, str]], constant: set[str]) -> str:
     """The article among a page's blocks; slots in ``constant`` have one text on all pages."""
+    if any(_PAGE_IN_FORM.search(slot) for slot, _ in blocks):
+        blocks = [(slot.replace("!form", "form"), text) for slot, text in blocks]
     blocks = [(slot, text) for slot, text in blocks if "!" not in slot]
     inside = [text for slot, text in blocks if _MAIN.search(slot)]
     varying = [text for slot, text in blocks if slot not in constant]

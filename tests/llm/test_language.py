@@ -59,9 +59,9 @@ def test_held_out_documents_are_told(spark, sf_small):
 
 
 def test_odd_texts(make_docs, odd_rows, model):
-    docs = make_docs(odd_rows + [(20, "12 345 !?", "a"), (21, "the" * 5000, "a"), (22, "的 是", "a")])
+    docs = make_docs(odd_rows + [(20, "12 345 !?", "a"), (23, "½ ² ① 3", "a"), (21, "the" * 5000, "a"), (22, "的 是", "a")])
     found = {r.doc_id: r.lang_pred for r in language.identify(docs, model).collect()}
-    assert {i for i, lang in found.items() if lang == language.UNDETERMINED} == {1, 2, 3, 20}
+    assert {i for i, lang in found.items() if lang == language.UNDETERMINED} == {1, 2, 3, 20, 23}
     assert language.identified_documents(docs, model, 0.0).columns == docs.columns
     untaught = language.train(docs.select("text", F.lit(None).cast("string").alias("lang")), PIECES)
     assert {r.lang_pred for r in language.identify(docs, untaught).collect()} == {language.UNDETERMINED}

@@ -63,3 +63,27 @@ def test_names_that_only_mention_boilerplate_hide_nothing():
     page = ("<body class='has-sidebar'><div class='page-with-sidebar no-search'><article class='post comments-open'><p>story</p></article>"
             "<div class='menu menu-open'>menu</div><div class=sidebar>side</div></div></body>")
     assert [text for slot, text in pages.read_slots(page) if "!" not in slot] == ["story"]
+
+
+def test_layouts_that_html_allows(spark):
+    """Each page stands alone on its host."""
+    story = "<h2>{}</h2><p>story"
+    cases = [
+        ("<html><head><title>T</title><body><article><p>story", "story"),
+        ("<title>T</title><meta charset=utf-8><p>story", "story"),
+        ('<section id="search-algorithms">' + story.format("Search algorithms"), "Search algorithms story"),
+        ('<section id="legal-notice-periods">' + story.format("Periods"), "Periods story"),
+        ('<div class="post related-work">' + story.format("Work"), "Work story"),
+        ("<body><form action=/x><div class=header>Site</div><p>story</p><p>more</p></form></body>", "story more"),
+        ("<p>story</p><form><label>Name</label><input></form>", "story"),
+        ("<p title=it's>first part</p><p>it's the second</p><p>third", "first part it's the second third"),
+        ("<p title=\"a > b\" data-x='<p>'>story", "story"),
+        ("<p>story</p><div id=disqus_thread><p>nice</p></div><ol class=\"commentlist\"><li>me too</ol>", "story"),
+        ("<p>story</p><div class='mainMenu'>menu</div><div id='sidebar-2'>side</div><div class='td-footer-wrapper'>foot</div>", "story"),
+    ]
+    assert texts_of(spark, [(f"http://{i}.example/", page) for i, (page, _) in enumerate(cases)]) == [text for _, text in cases]
+
+
+def test_many_open_quotes_are_read_in_one_pass():
+    page = "<p title='" + "x='" * 50_000 + "<p>"
+    assert sum(1 for _ in pages.read_slots(page)) <= 1
