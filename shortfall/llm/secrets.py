@@ -45,6 +45,8 @@ RULES = (
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 
+MATCHES_AT_ONCE = 256
+
 LEDGER_SCHEMA = "blob string, rules array<string>, spans array<struct<start:bigint,rank:int,end:bigint,rule:string,kind:string>>"
 _SPANS = "array<struct<start:bigint,rank:int,end:bigint,rule:string,kind:string>>"
 
@@ -57,7 +59,8 @@ def find_spans(text: Column, rule: Rule, rank: int) -> Column:
     """Spans of the rule's matches, from left to right, in code points with an exclusive end.
 
     The text between matches and the matches themselves come as two arrays;
-    adding up their lengths gives each position.
+    adding up their lengths gives each position. Each span found copies those
+    before it, so matches are taken ``MATCHES_AT_ONCE`` at a time and joined at the end.
     """
     gaps = F.split(text, rule.pattern, -1)
     hits = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
@@ -77,8 +80,19 @@ def find_spans(text: Column, rule: Rule, rank: int) -> Column:
         found = F.when(x["keep"], F.concat(state["found"], F.array(span))).otherwise(state["found"])
         return F.struct(end.alias("at"), found.cast(_SPANS).alias("found"))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPANS).alias("found"))
-    spans = F.aggregate(F.zip_with(gaps, hits, piece), start, step, lambda s: s["found"])
+    def steps(state: Column, pieces: Column) -> Column:
+        begin = F.struct(state["at"].alias("at"), F.array().cast(_SPANS).alias("found"))
+        return F.aggregate(pieces, begin, step, lambda part: F.struct(
+            part["at"].alias("at"), F.concat(state["found"], F.array(part["found"])).alias("found")))
+
+    def all_steps(pieces: Column) -> Column:
+        begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{_SPANS}>").alias("found"))
+        parts = F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / MATCHES_AT_ONCE).cast("int"))
+        return F.flatten(F.aggregate(parts, begin, lambda state, i: steps(
+            state, F.slice(pieces, i * MATCHES_AT_ONCE + 1, F.lit(MATCHES_AT_ONCE))), lambda state: state["found"]))
+
+    # As the variable of a function, the pieces are cut out once and not for every part.
+    spans = F.transform(F.array(F.zip_with(gaps, hits, piece)), all_steps)[0]
     return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(_SPANS))
 
 
