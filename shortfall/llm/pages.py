@@ -30,6 +30,7 @@ import re
 from ast import literal_eval
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -78,6 +79,7 @@ _MAIN = re.compile(r"(?:^|/)(?:article|main)\b")
 LONGEST_GROUP = 6
 
 
+@lru_cache(1 << 14)
 def _names_boilerplate(names: str) -> bool:
     """Whether a class, id or role stands for a part of the page that is not its article."""
     for name in MODIFIER.sub(" ", names).split():
