@@ -114,7 +114,7 @@ def price_lines(
 
     ``sales`` is conformed sales (``product_name`` is the cleaned name);
     ``table`` comes from ``price_table``. Lines whose name resolves to nothing
-    drop out. Extra sales columns are carried along, as are ``clean_name`` (the
+    drop out. Extra columns of both are carried along, as are ``clean_name`` (the
     name before its correction) and ``unrounded_required_sp``.
     """
     joined = sales.withColumnRenamed("product_name", "clean_name").join(table, "clean_name")
@@ -123,7 +123,8 @@ def price_lines(
     adj = unit_shortfall(F.col("required_sp"), esp_tax)
     total = line_adjustment(adj, F.col("quantity"))
     strips = adjustment_strips(total, F.col("ec"))
-    extra = [c for c in sales.columns if c not in DETAIL_COLUMNS and c != "product_name"]
+    known = {*DETAIL_COLUMNS, "clean_name", "purchase_price"}
+    extra = [c for c in (*sales.columns, *table.columns) if c not in known]
     return joined.select(
         "line_id",
         "cost_row_id",

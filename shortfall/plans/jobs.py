@@ -17,11 +17,12 @@ from pyspark.sql.window import Window
 
 from shortfall.functions.numbers import is_plain_number
 from shortfall.functions.similarity import DEFAULT_CUTOFF
-from shortfall.operators import approximate, clusters, quality, reports, restatements, worklist
+from shortfall.operators import approximate, clusters, cost_trial, quality, quotes, renamed, reports, restatements, returns, worklist
 from shortfall.operators.conform import conform_cost, conform_sales
 from shortfall.operators.loads import (
     LINE_COLUMNS,
     current_lines,
+    current_loads,
     dedupe_lines,
     delivered_lines,
     load_completeness,
@@ -432,13 +433,28 @@ def claims_awaiting_note(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.claims_awaiting_note(run.detail_wide, loads, read_table(spark, data_dir, NOTES_TABLE))
 
 
+def renamed_uploads(cost_raw: DataFrame, lines: DataFrame, loads: DataFrame) -> DataFrame:
+    """Sales files that came in again under another name, with the claims they repeat."""
+    run = reconcile_loads(cost_raw, lines, current_loads(loads), carry=("invoice_no",))
+    return renamed.renamed_uploads(run.detail_wide, lines, loads)
+
+
+def returns_against_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns with the sale before them, to find claims taken back at another rate."""
+    return returns.returns_against_sales(reconcile_tables(spark, data_dir, carry=("invoice_date",)).detail_wide)
+
+
+def quote_floor_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest price to quote to each customer for each product."""
+    return quotes.quote_floor_prices(reconcile_tables(spark, data_dir, carry=("invoice_date",)).detail_wide)
+
+
 def claims_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = reconcile_tables(spark, data_dir, carry=("load_id",)).detail_wide
     branches = read_table(spark, data_dir, LOADS_TABLE).select("load_id", "branch_code")
     return reports.claims_by(wide.join(branches, "load_id"), "branch_code")
 
 
-
 # Whole runs -----------------------------------------------------------------
 
 
@@ -539,6 +555,22 @@ def workbook_claim_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     return publish.publish_run(run, out_dir, detail)
 
 
+def cost_list_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newest usable cost workbook would change, for each product name, if it became the cost list.
+
+    Without a usable workbook there are no rows. Nothing is published.
+    """
+    files = read_table(spark, data_dir, WORKBOOKS_TABLE)
+    passing = workbooks.workbook_headers(files.where("kind = 'cost'")).where("passes").select("file_id")
+    newest = files.join(passing, "file_id", "left_semi").agg(F.max(F.struct("uploaded_at", "file_id"))["file_id"].alias("file_id")).first()
+    rows = workbooks.workbook_rows(files.where(F.col("file_id") == newest.file_id), "cost", COST_HEADERS, {"purchase_deal": ""})
+    run = reconcile_tables(spark, data_dir)
+    trial = conform_cost(materialize(rows.withColumnRenamed("source_row", "cost_row_id")))
+    resolution = resolve(run.resolution.select(F.col("sales_name").alias("product_name")), trial)
+    compared = cost_trial.compare_cost_lists(run.sales, (run.resolution, run.cost), (resolution, trial))
+    return compared if newest.file_id is not None else compared.limit(0)
+
+
 # Persistent tables ------------------------------------------------------------
 
 

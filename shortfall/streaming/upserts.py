@@ -72,15 +72,17 @@ def update_name_map(
     cost: DataFrame,
     cutoff: float = DEFAULT_CUTOFF,
     root: str | None = None,
+    drop_others: bool = False,
 ) -> DataFrame:
     """Resolve the given distinct sales names, scoring only names the stored map lacks.
 
     The map lives in a folder keyed by the cost list's fingerprint (and the
     cutoff), so a changed cost list starts a new map and every name is scored
-    again. The map keeps every name it has met; the result has those asked
-    for. Versions are written whole, then a pointer names the current one, so a
-    crash never leaves a half-written map in use. Without a new name, nothing
-    is written.
+    again. The map keeps every name it has met, as runs over other lines may
+    share it; with ``drop_others``, it keeps only the names asked for. The result
+    has those asked for. Versions are written whole, then a pointer names the
+    current one, so a crash never leaves a half-written map in use. Without a
+    change, nothing is written.
     """
     folder = _map_dir(spark, cost, cutoff, root)
     pointer = f"{folder}/_versions"
@@ -96,10 +98,12 @@ def update_name_map(
         resolved = name_resolution(names.select(F.col("sales_name").alias("product_name")), cost, cutoff)
     else:
         new = materialize(asked.join(stored.select("sales_name"), same_name, "left_anti"))
-        if new.isEmpty():
-            return stored.join(asked, same_name, "left_semi")
+        known = stored.join(asked, same_name, "left_semi")
+        gone = drop_others and not stored.join(asked, same_name, "left_anti").isEmpty()
+        if new.isEmpty() and not gone:
+            return known
         fresh = name_resolution(new.select(F.col("asked").alias("product_name")), cost, cutoff)
-        resolved = stored.unionByName(fresh)
+        resolved = (known if drop_others else stored).unionByName(fresh)
     version = f"v{uuid.uuid4().hex}"
     resolved.write.parquet(f"{folder}/{version}")
     # Pointer entries are only ever appended (one small file each), so runs
@@ -125,7 +129,7 @@ def replay_name_map(
         merge_sales_loads(spark, sales_dir, batch_lines, batch_loads)
         current = read_versioned(spark, sales_dir)
         names = current.select(clean_key(F.col("product_name")).alias("product_name")).distinct()
-        result = update_name_map(spark, names, cost, cutoff, map_root)
+        result = update_name_map(spark, names, cost, cutoff, map_root, drop_others=True)
     return result
 
 

@@ -89,3 +89,19 @@ def test_the_name_map_keeps_names_of_other_batches(spark, folder):
     assert versions.count() == 2
     assert ask("PILLS") == ["PILLS"] and ask("OTHER") == ["OTHER"]
     assert spark.read.parquet(*versions.inputFiles()).count() == 2
+
+
+def test_the_name_map_can_drop_names_that_are_gone(spark, folder):
+    listed = conform_cost(cost(spark))
+
+    def stored(*names):
+        rows = spark.createDataFrame([(n,) for n in names], "product_name string")
+        asked = upserts.update_name_map(spark, rows, listed, root=folder, drop_others=True)
+        assert {r.sales_name for r in asked.collect()} == set(names)
+        pointer = spark.read.parquet(f"{upserts._map_dir(spark, listed, 0.75, folder)}/_versions")
+        newest = pointer.orderBy(F.desc("written_at")).first().v
+        return {r.sales_name for r in spark.read.parquet(f"{upserts._map_dir(spark, listed, 0.75, folder)}/{newest}").collect()}
+
+    assert stored("PILLS", "OTHER", None) == {"PILLS", "OTHER", None}
+    assert stored("PILLS", None) == {"PILLS", None}
+    assert stored("PILLS", "NEW") == {"PILLS", "NEW"}
