@@ -5,7 +5,9 @@ found, at any place. From each run of neighbouring k-word hashes the least one
 is kept as a fingerprint. Two texts that share ``span`` words share such a run,
 so they keep the same fingerprint of it: no shared span is missed, although
 only about a fifth of the hashes is kept. Documents and items are joined on
-fingerprints, and each hit is extended word by word on both sides.
+fingerprints, and each hit is extended word by word on both sides. Fingerprints
+of one text with the same words around them are kept once, with all their places,
+so a word or line repeated thousands of times in both texts meets only once.
 
 An item of fewer words than a span counts as a whole; it is looked up by the
 hash of all its words. Documents carry the words around a fingerprint along,
@@ -33,7 +35,7 @@ from shortfall.session import materialize
 
 SPAN = 13
 GRAM = 5
-_FOUND = "id string, n_words long, prints array<struct<print:bigint,at:bigint,before:array<string>,words:array<string>,after:array<string>>>"
+_FOUND = "id string, n_words long, prints array<struct<print:bigint,at:array<bigint>,before:array<string>,words:array<string>,after:array<string>>>"
 
 
 def _slide(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -66,14 +68,14 @@ def _text_prints(hashes: np.ndarray, sizes: list[int], span: int, gram: int) ->
 def _fingerprints(batches: Iterator[pa.RecordBatch], span: int, gram: int, sizes: list[int] | None, held: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """One row per text; ``sizes`` None means that texts are items, short ones taken whole."""
     schema = pa.schema([("id", pa.string()), ("n_words", pa.int64()), ("prints", pa.list_(pa.struct([
-        ("print", pa.int64()), ("at", pa.int64()), ("before", pa.list_(pa.string())),
+        ("print", pa.int64()), ("at", pa.list_(pa.int64())), ("before", pa.list_(pa.string())),
         ("words", pa.list_(pa.string())), ("after", pa.list_(pa.string()))])))])
     for batch in batches:
         ids = batch.column(0).to_pylist()
         for block in blocks(batch.column(1), ALPHANUMERIC):
             rows = []
             for i, (lo, hi) in enumerate(zip(block.word_bounds[:-1], block.word_bounds[1:])):
-                n, prints = int(hi - lo), []
+                n, prints = int(hi - lo), {}
                 hashes = block.hashes[lo:hi]
                 whole = sizes if sizes is not None else [n] * (0 < n < span)
                 for size, at, found in _text_prints(hashes, whole, span, gram):
@@ -82,11 +84,14 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], span: int, gram: int, sizes
                         at, found = at[known], found[known]
                     around = span - min(size, span) if size == gram else 0
                     for p, value in zip(at.tolist(), found.view(np.int64).tolist()):
-                        prints.append({
-                            "print": value, "at": p, "before": _words(block, lo, max(p - around, 0), p)[::-1],
-                            "words": _words(block, lo, p, p + size), "after": _words(block, lo, p + size, min(p + size + around, n)),
+                        first, end = max(p - around, 0), min(p + size + around, n)
+                        near = _words(block, lo, first, end)
+                        same = prints.setdefault((size, p - first, *near), {
+                            "print": value, "at": [], "before": near[: p - first][::-1],
+                            "words": near[p - first : p - first + size], "after": near[p - first + size :],
                         })
-                rows.append((ids[block.first + i], n, prints))
+                        same["at"].append(p)
+                rows.append((ids[block.first + i], n, [*prints.values()]))
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
@@ -135,14 +140,11 @@ def contaminated_spans(docs: DataFrame, items: DataFrame, span: int = SPAN, gram
         .join(item_prints, "print")
         .where(F.col("doc.words") == F.col("item.words"))
         .withColumn("back", _common(F.col("doc.before"), F.col("item.before")))
-        .withColumn("on", _common(F.col("doc.after"), F.col("item.after")))
-        .select(
-            "doc_id", "item_id", (F.col("doc.at") - F.col("back")).alias("start"),
-            (F.col("doc.at") + F.size("doc.words") + F.col("on")).alias("end"),
-            F.least(F.col("item_words"), F.lit(span)).alias("needed"),
-        )
-        .where(F.col("end") - F.col("start") >= F.col("needed"))
-        .drop("needed").distinct()
+        .withColumn("length", F.size("doc.words") + F.col("back") + _common(F.col("doc.after"), F.col("item.after")))
+        .where(F.col("length") >= F.least(F.col("item_words"), F.lit(span)))
+        .select("doc_id", "item_id", "back", "length", F.explode("doc.at").alias("at"))
+        .select("doc_id", "item_id", (F.col("at") - F.col("back")).alias("start"), (F.col("at") - F.col("back") + F.col("length")).alias("end"))
+        .distinct()
     )
     return scanned.select("doc_id", "n_words"), hits
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from shortfall.llm.contamination import clean_documents, contamination
+from shortfall.llm.contamination import clean_documents, contamination, item_fingerprints
 from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -57,3 +57,12 @@ def test_every_window_is_found(spark, make_docs, odd_rows, items):
 def test_no_items(spark, make_docs, odd_rows):
     found = contamination(make_docs(odd_rows), spark.createDataFrame([], "item_id long, text string"))
     assert found.where("n_hit = 0 and not contaminated").count() == len(odd_rows)
+
+
+def test_words_repeated_in_both_texts_meet_once(spark, make_docs):
+    docs = make_docs([(1, "a b " + "word " * 16_000 + "c", "x"), (2, "one two " * 3_000, "x"), (3, "word " * 12, "x")])
+    bench = spark.createDataFrame([(1, "word " * 1_000), (2, "z " + "two one " * 500)], "item_id long, text string")
+    found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in contamination(docs, bench).collect()}
+    assert found == {1: (16_003, 16_000, ["1"]), 2: (6_000, 6_000, ["2"]), 3: (12, 0, [])}
+    prints = [len(r.prints) for r in item_fingerprints(bench).collect()]
+    assert len(prints) == 2 and max(prints) < 50
