@@ -134,36 +134,24 @@ def duplicate_cost_names(cost: DataFrame, corrected: DataFrame) -> DataFrame:
     )
 
 
-def strength_mismatches(resolution: DataFrame, corrected: DataFrame, detail: DataFrame) -> DataFrame:
-    """Automatic fixes whose digit runs differ (e.g. 650 matched to 500), with their lines and claim."""
+def strength_mismatches(resolution: DataFrame, detail: DataFrame) -> DataFrame:
+    """Automatic fixes whose digit runs differ (e.g. 650 matched to 500), with their lines and claim.
+
+    ``detail`` is the wide priced detail. It holds every line of a corrected name,
+    once for each row of the cost list with that name.
+    """
     fixes = resolution.where(F.col("status") == "fuzzy").select(
         "sales_name",
         "cost_name",
         digit_runs(F.col("sales_name")).alias("sales_numbers"),
         digit_runs(F.col("cost_name")).alias("cost_numbers"),
     ).where(F.col("sales_numbers") != F.col("cost_numbers"))
-    lines = corrected.where(F.col("status") == "fuzzy").select(
-        F.col("clean_name").alias("sales_name"), "line_id"
-    )
-    line_counts = lines.groupBy("sales_name").agg(F.count(F.lit(1)).alias("lines"))
-    claims = (
-        detail.select("line_id", "total_adjustment")
-        .join(lines, "line_id")
-        .groupBy("sales_name")
-        .agg(exact_sum(F.col("total_adjustment")).alias("total_adjustment"))
-    )
-    return (
-        fixes.join(line_counts, "sales_name", "left")
-        .join(claims, "sales_name", "left")
-        .select(
-            "sales_name",
-            "cost_name",
-            "sales_numbers",
-            "cost_numbers",
-            F.coalesce("lines", F.lit(0)).alias("lines"),
-            F.coalesce("total_adjustment", F.lit(0.0)).alias("total_adjustment"),
-        )
-    )
+    by_cost_row = detail.groupBy(F.col("clean_name").alias("sales_name"), "cost_row_id").agg(
+        F.count(F.lit(1)).alias("lines"), exact_sum(F.col("total_adjustment")).alias("claim"))
+    claims = by_cost_row.groupBy("sales_name").agg(F.max("lines").alias("lines"), exact_sum(F.col("claim")).alias("total_adjustment"))
+    return fixes.join(claims, "sales_name", "left").select(
+        "sales_name", "cost_name", "sales_numbers", "cost_numbers",
+        F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("total_adjustment", F.lit(0.0)).alias("total_adjustment"))
 
 
 def party_name_variants(sales_raw: DataFrame) -> DataFrame:

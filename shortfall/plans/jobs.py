@@ -258,8 +258,7 @@ def missing_cost_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strength_mismatch_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     run = reconcile_tables(spark, data_dir)
-    corrected = corrected_sales(run.sales, run.resolution)
-    return quality.strength_mismatches(run.resolution, corrected, run.detail)
+    return quality.strength_mismatches(run.resolution, run.detail_wide)
 
 
 def duplicate_cost_names(spark: SparkSession, data_dir: str) -> DataFrame:

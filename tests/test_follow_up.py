@@ -12,20 +12,7 @@ import pytest
 from shortfall.plans import jobs
 from shortfall.sources.workbooks import UnreadableWorkbook, sheet_table
 from tests import model
-
-
-def _load(path, name):
-    return pd.read_parquet(os.path.join(path, f"{name}.parquet")).astype(object).where(lambda d: d.notna(), None)
-
-
-class Books:
-    """The tables of a folder with the current lines, priced by the model."""
-
-    def __init__(self, path):
-        self.path, self.cost, self.loads = path, _load(path, "cost_entries"), _load(path, "sales_loads")
-        self.lines = model.current_lines(_load(path, "invoice_lines"), self.loads)
-        priced, self.resolution = model.detail(self.cost, self.lines)
-        self.detail = priced.merge(self.lines[["line_id", "load_id", "invoice_no", "invoice_date"]], on="line_id").to_dict("records")
+from tests.books import Books, load, tenths
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -33,11 +20,6 @@ def books(request, data_root):
     return Books(os.path.join(data_root, request.param))
 
 
-def tenths(x):
-    """Whole ten-thousandths, 0 for an undefined amount."""
-    return 0 if x is None or x != x else round(x * 1e4)
-
-
 def test_quote_floor_prices(spark, books):
     cost = {c.cost_row_id: c for c in books.cost.itertuples()}
     orders = defaultdict(list)
@@ -87,7 +69,7 @@ def test_returns_against_sales(spark, books):
 
 
 def test_cost_list_trial(spark, books):
-    files = _load(books.path, "workbook_files")
+    files = load(books.path, "workbook_files")
     trial = None
     for file in files[files["kind"] == "cost"].sort_values(["uploaded_at", "file_id"]).itertuples():
         try:
