@@ -23,7 +23,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from shortfall.functions.dates import utc_date
 from shortfall.session import materialize
-from shortfall.streaming.ingest import drain, landed, read_if_exists
+from shortfall.streaming.ingest import LANDED_ON, by_day, drain, landed, read_if_exists
 
 #: Lines of an upload land within this time after it.
 SETTLE = dt.timedelta(minutes=10)
@@ -53,12 +53,12 @@ def follow_uploads(
     of uploads up to ``landed_until`` count as landed.
     """
     clock = f"{state_dir}/clock"
-    stored_schema = StructType([*schema.fields, StructField("landed_on", DateType()), StructField("batch_id", IntegerType())])
+    stored_schema = StructType([*schema.fields, StructField(LANDED_ON, DateType()), StructField("batch_id", IntegerType())])
 
     def store(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*schema.names).distinct().persist()
-        rows.withColumns({"landed_on": utc_date(F.col("loaded_at")), "batch_id": F.lit(batch_id)}).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("landed_on", "batch_id").parquet(f"{state_dir}/lines")
+        by_day(rows.withColumn(LANDED_ON, utc_date(F.col("loaded_at")))).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(LANDED_ON, "batch_id").parquet(f"{state_dir}/lines")
         write_part(rows.agg(F.max(F.unix_micros("loaded_at")).alias("newest")), clock, "batch_id", batch_id)
         rows.unpersist()
 
@@ -83,7 +83,7 @@ def follow_uploads(
     oldest = due.agg(F.min(utc_date(F.col("loaded_at")))).first()[0]
     if oldest is None:
         return
-    lines = stored.where(F.col("landed_on") >= F.lit(oldest)).join(due, "load_id", "left_semi")
+    lines = stored.where(F.col(LANDED_ON) >= F.lit(oldest)).join(due, "load_id", "left_semi")
     handle(due, lines.select(*schema.names).distinct(), number)
     # One row for each upload; a single file is there as a whole or not at all.
     due.select(*_RECORD, F.lit(number).alias("pass"), F.lit(last_batch).cast("int").alias("last_batch")).coalesce(1).write.mode(
@@ -98,5 +98,5 @@ def _uploads_with_new_lines(stored: DataFrame, done: DataFrame, seen: int) -> Da
     oldest = late.agg(F.min(utc_date(F.col("at")))).first()[0]
     if oldest is None:
         return late.select("load_id")
-    known = stored.where((F.col("landed_on") >= F.lit(oldest)) & (F.col("batch_id") <= seen))
+    known = stored.where((F.col(LANDED_ON) >= F.lit(oldest)) & (F.col("batch_id") <= seen))
     return late.join(known, ["load_id", "line_id"], "left_anti").select("load_id").distinct()

@@ -16,28 +16,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shortfall.functions.dates import utc_date
 from shortfall.streaming.tables import _exists
 
-# Raw tables are partitioned by a hash bucket of the upload. Copies of a line
-# are identical, so they share their upload and its bucket: to drop lines
-# already seen, a batch reads only the partitions of its own uploads' buckets
-# (at most LOAD_BUCKETS values reach the driver), not the whole history.
-LOAD_BUCKET = "load_bucket"
-LOAD_BUCKETS = 1024
+# Raw tables are partitioned by the day on which lines landed. Copies of a line
+# are identical, so they share it: to drop lines already seen, a batch reads only
+# the days of its own lines (whose list reaches the driver), not the whole history.
+LANDED_ON = "landed_on"
 
 
-def _load_bucket():
-    return F.pmod(F.xxhash64("load_id"), F.lit(LOAD_BUCKETS)).cast("int")
+def _landed_on():
+    return F.coalesce(utc_date(F.col("loaded_at")), F.lit("1970-01-01").cast("date"))
 
 
 def _unseen(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
-    """``rows`` minus lines already stored by other batches, reading only the batch's buckets."""
+    """``rows`` minus lines already stored by other batches, reading only the batch's days."""
     existing = read_if_exists(spark, table_dir)
     if existing is None:
         return rows
-    buckets = [r[0] for r in rows.select(LOAD_BUCKET).distinct().collect()]
-    seen = existing.where(F.col(LOAD_BUCKET).isin(buckets) & (F.col("batch_id") != F.lit(batch_id)))
-    return rows.join(seen.select(LOAD_BUCKET, "line_id"), [LOAD_BUCKET, "line_id"], "left_anti")
+    days = [r[0] for r in rows.select(LANDED_ON).distinct().collect()]
+    seen = existing.where(F.col(LANDED_ON).isin(days) & (F.col("batch_id") != F.lit(batch_id)))
+    return rows.join(seen.select("line_id"), "line_id", "left_anti")
+
+
+def by_day(rows: DataFrame) -> DataFrame:
+    """Bring the rows of each day together, so that writing them by day gives few files, however many tasks there are."""
+    return rows.hint("rebalance", LANDED_ON)
 
 
 def landed(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int) -> DataFrame:
@@ -71,21 +75,20 @@ def ingest_lines(
     A batch keeps only lines whose id is not yet in the table (copies within
     the batch are identical and collapse), and is written to its own
     ``batch_id`` partitions with overwrite, so a replayed batch replaces
-    itself instead of appending twice. Only the upload buckets the batch
-    touches are read to find lines already seen.
+    itself instead of appending twice. Only the days on which the batch's lines
+    landed are read to find lines already seen.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().withColumn(LOAD_BUCKET, _load_bucket()).persist()
+        rows = batch.withColumn(LANDED_ON, _landed_on())
         (
-            _unseen(spark, rows, table_dir, batch_id)
+            by_day(_unseen(spark, rows, table_dir, batch_id).distinct())
             .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_BUCKET, "batch_id")
+            .partitionBy(LANDED_ON, "batch_id")
             .parquet(table_dir)
         )
-        rows.unpersist()
 
     drain(landed(spark, source_dir, schema, files_per_batch), handle, checkpoint)
-    return spark.read.parquet(table_dir).drop("batch_id", LOAD_BUCKET)
+    return spark.read.parquet(table_dir).drop("batch_id", LANDED_ON)
