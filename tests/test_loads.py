@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from shortfall.operators.loads import current_lines, load_completeness, revision_diff
+from shortfall.operators.loads import current_lines, dedupe_lines, load_completeness, revision_diff
 from shortfall.streaming.tables import read_versioned
 from shortfall.streaming.upserts import merge_sales_loads
 
@@ -102,3 +102,13 @@ def test_claims_reprice_when_cost_list_changes(spark, frames, tmp_path):
     merge_claims(spark, table, cost_b, lines.where(lines.load_id == 3), loads, current_sales=current)
     got = {r.line_id: r.ec for r in read_claims(spark, table).collect()}
     assert got == {20: 30.0, 21: 20.0, 30: 30.0, 31: 30.0}
+
+
+def test_scan_tasks_hold_no_lines_to_find_copies(spark, capsys):
+    rows = spark.createDataFrame([(1, "P"), (1, "P"), (2, "P")], "line_id long, party_name string")
+    once = dedupe_lines(rows)
+    once.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1
+    assert "HashAggregate" not in plan[plan.index("Exchange"):]
+    assert sorted(map(tuple, once.collect())) == [(1, "P"), (2, "P")]
