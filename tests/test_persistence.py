@@ -7,6 +7,7 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from shortfall.functions.numbers import exact_mean, exact_sum
 from shortfall.operators.components import connected
@@ -105,3 +106,19 @@ def test_the_name_map_can_drop_names_that_are_gone(spark, folder):
     assert stored("PILLS", "OTHER", None) == {"PILLS", "OTHER", None}
     assert stored("PILLS", None) == {"PILLS", None}
     assert stored("PILLS", "NEW") == {"PILLS", "NEW"}
+
+
+def test_a_merge_deals_out_only_the_rows_it_adds(spark, folder, monkeypatch, capsys):
+    upserts.merge_sales_loads(spark, folder, lines(spark, (10, 1, "a", "P"), (20, 2, "b", "P")), loads(spark, (1, "a", 1), (2, "b", 1)))
+    write = DataFrameWriter.parquet
+
+    def explained(self, path, *args, **options):
+        if "/rows/version=" in path:
+            self._df.explain()
+        write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    upserts.merge_sales_loads(spark, folder, lines(spark, (30, 3, "a", "Q"), (30, 3, "a", "Q")), loads(spark, (3, "a", 2)))
+    assert sorted((r.line_id, r.party_name) for r in read_versioned(spark, folder).collect()) == [(20, "P"), (30, "Q")]
+    dealt = [x for x in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in x]
+    assert dealt and not any("party_name" in x for x in dealt)
