@@ -6,7 +6,9 @@ import random
 from difflib import SequenceMatcher
 
 import pytest
+from pyspark.sql import functions as F
 
+from shortfall.functions.similarity import char_tokens
 from shortfall.operators import name_index
 from shortfall.operators.approximate import lsh_candidates
 from shortfall.operators.matching import fuzzy_candidates
@@ -118,3 +120,11 @@ def test_no_python_stage_before_the_bounds(spark):
     plan = fuzzy_candidates(_names_df(spark, ["ALPA 500"]), cost)._jdf.queryExecution().executedPlan().toString()
     head, _, tail = plan.partition("ArrowEvalPython")
     assert "array_intersect" in tail and "array_intersect" not in head
+
+
+def test_characters_of_a_name_are_sorted_once(spark, capsys):
+    tokens = spark.createDataFrame([("ABA",)], "name string").select(char_tokens(F.col("name")).alias("t"))
+    a, b = ord("A") << 20, ord("B") << 20
+    assert sorted(tokens.first().t) == [a + 1, a + 2, b + 1]
+    tokens.explain()
+    assert capsys.readouterr().out.count("array_sort(") == 1
