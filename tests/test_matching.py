@@ -95,6 +95,17 @@ def test_similar_pairs_never_loses_a_pair(spark):
                 assert (a, b) in got
 
 
+def test_names_with_the_same_characters_in_another_order_are_not_scored(spark):
+    rng = random.Random(13)
+    letters = list("ABCDEFGHIJKLMNOPQRST")
+    made_up = ["".join(rng.sample(letters, len(letters))) for _ in range(60)]
+    near = {(n, n[:7] + "X" + n[8:]) for n in made_up}
+    got = {(r.left_name, r.right_name) for r in similar_pairs(
+        _names_df(spark, made_up), _names_df(spark, [n for _, n in near])).collect()}
+    assert near <= got
+    assert len(got) < 2 * len(near)  # of 3,600 pairs that share nearly all characters
+
+
 def test_lsh_is_precise_and_recalls(spark):
     rng = random.Random(5)
     pool = _variants(rng, 150)
