@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shortfall.functions.dates import utc_date
+from shortfall.operators.loads import dedupe_lines
 from shortfall.streaming.tables import _exists
 
 # Raw tables are partitioned by the day on which lines landed. Copies of a line
@@ -30,13 +31,13 @@ def _landed_on():
 
 
 def _unseen(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id: int) -> DataFrame:
-    """``rows`` minus lines already stored by other batches, reading only the batch's days."""
+    """``rows`` once each, minus lines already stored by other batches, reading only the batch's days."""
     existing = read_if_exists(spark, table_dir)
     if existing is None:
-        return rows
+        return dedupe_lines(rows)
     days = [r[0] for r in rows.select(LANDED_ON).distinct().collect()]
     seen = existing.where(F.col(LANDED_ON).isin(days) & (F.col("batch_id") != F.lit(batch_id)))
-    return rows.join(seen.select("line_id"), "line_id", "left_anti")
+    return dedupe_lines(rows.join(seen.select("line_id"), "line_id", "left_anti"))
 
 
 def by_day(rows: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ def ingest_lines(
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(LANDED_ON, _landed_on())
         (
-            by_day(_unseen(spark, rows, table_dir, batch_id).distinct())
+            by_day(_unseen(spark, rows, table_dir, batch_id))
             .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

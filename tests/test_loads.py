@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from shortfall.operators.loads import current_lines, dedupe_lines, load_completeness, revision_diff
+from shortfall.streaming import ingest
 from shortfall.streaming.tables import read_versioned
 from shortfall.streaming.upserts import merge_sales_loads
 
@@ -112,3 +113,16 @@ def test_scan_tasks_hold_no_lines_to_find_copies(spark, capsys):
     assert plan.count("Exchange") == 1
     assert "HashAggregate" not in plan[plan.index("Exchange"):]
     assert sorted(map(tuple, once.collect())) == [(1, "P"), (2, "P")]
+
+
+def test_landed_lines_are_dealt_out_before_copies_are_dropped(spark, monkeypatch, tmp_path, capsys):
+    handled = []
+    monkeypatch.setattr(ingest, "by_day", lambda rows: handled.append(rows) or rows)
+    schema = "line_id long, party_name string, loaded_at timestamp"
+    lines = spark.createDataFrame([(i, "P", dt.datetime(2026, 3, 1)) for i in (1, 1, 2)], schema)
+    lines.write.parquet(str(tmp_path / "landing"))
+    table = ingest.ingest_lines(spark, *[str(tmp_path / d) for d in ("landing", "table", "progress")], lines.schema)
+    handled[0].explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" not in plan[plan.index("Exchange"):]
+    assert sorted(r.line_id for r in table.collect()) == [1, 2]
