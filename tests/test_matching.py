@@ -106,6 +106,16 @@ def test_names_with_the_same_characters_in_another_order_are_not_scored(spark):
     assert len(got) < 2 * len(near)  # of 3,600 pairs that share nearly all characters
 
 
+def test_long_names_with_the_same_characters_in_another_order_are_not_scored(spark):
+    rng = random.Random(17)
+    letters = list("ABCDEFGHIJKLMNOPQRST" * 7)
+    made_up = ["".join(rng.sample(letters, len(letters))) for _ in range(30)]
+    near = {(n, n[:70] + "X" + n[71:]) for n in made_up}
+    got = {(r.left_name, r.right_name) for r in similar_pairs(
+        _names_df(spark, made_up), _names_df(spark, [n for _, n in near])).collect()}
+    assert got == near  # of 900 pairs that share nearly all characters
+
+
 def test_lsh_is_precise_and_recalls(spark):
     rng = random.Random(5)
     pool = _variants(rng, 150)
