@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from difflib import SequenceMatcher
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shortfall.functions.deals import deal_free, deal_paid, deal_status
 from shortfall.functions.numbers import coerce_number, is_plain_number, round4
 from shortfall.functions.pricing import effective_selling_price, truncate_toward_zero
-from shortfall.functions.similarity import gestalt_ratio, percent_label
+from shortfall.functions.similarity import gestalt_ratio, match_starts, percent_label, ratio
 from shortfall.functions.text import WHITESPACE, clean_key, digit_runs, is_blank
 
 
@@ -117,6 +118,18 @@ def test_gestalt_ratio_equals_difflib(spark, a, b):
     assert got == SequenceMatcher(None, a, b).ratio()
 
 
+def test_ratio_equals_difflib_and_stops_early_only_below_the_least_score():
+    # Made-up texts over few and many letters, some of 200 characters and more.
+    rnd = random.Random(5)
+    for _ in range(3000):
+        letters = "AB CDEFGHIJKLMNOPQRSTUVWXYZμ"[:rnd.choice((1, 2, 3, 5, 27))]
+        a, b = ("".join(rnd.choices(letters, k=rnd.choice((0, 1, 5, 20, 60, 199, 200, 230)))) for _ in range(2))
+        a += b[rnd.randint(0, len(b)):]
+        expected, starts = SequenceMatcher(None, a, b).ratio(), match_starts(b)
+        assert ratio(a, b, starts) == expected
+        assert ratio(a, b, starts, 0.6) == expected if expected >= 0.6 else ratio(a, b, starts, 0.6) < 0.6
+
+
 def test_percent_label(spark):
     assert one_col(spark, [0.745, 0.6, 0.9412, 0.005, 1.0], percent_label, "double") == [
         f"{x:.0%}" for x in [0.745, 0.6, 0.9412, 0.005, 1.0]
