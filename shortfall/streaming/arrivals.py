@@ -56,11 +56,11 @@ def follow_uploads(
     stored_schema = StructType([*schema.fields, StructField(LANDED_ON, DateType()), StructField("batch_id", IntegerType())])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*schema.names).distinct().persist()
+        # Repeated deliveries are stored too: they can come in another batch anyway, so they are dropped when an upload is handed on.
+        rows = batch.select(*schema.names)
         by_day(rows.withColumn(LANDED_ON, utc_date(F.col("loaded_at")))).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy(LANDED_ON, "batch_id").parquet(f"{state_dir}/lines")
         write_part(rows.agg(F.max(F.unix_micros("loaded_at")).alias("newest")), clock, "batch_id", batch_id)
-        rows.unpersist()
 
     # Files may come in any order within a run, so nothing is judged before all of them are in.
     drain(landed(spark, lines_dir, schema, files_per_batch), store, checkpoint)
