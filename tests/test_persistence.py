@@ -108,6 +108,16 @@ def test_the_name_map_can_drop_names_that_are_gone(spark, folder):
     assert stored("PILLS", "NEW") == {"PILLS", "NEW"}
 
 
+def test_the_name_map_stores_names_of_current_uploads_not_their_lines(spark, folder):
+    log = loads(spark, (1, "a", 1), (2, "b", 2), (3, "a", 3))
+    sold = lines(spark, (10, 1, "a", "P"), (20, 2, "b", "P"), (21, 2, "b", "Q"), (30, 3, "a", "P")).withColumn(
+        "product_name", F.when(F.col("load_id") == 1, "GONE").when(F.col("load_id") == 2, " pill").otherwise("PILLS"))
+    found = upserts.replay_name_map(spark, f"{folder}/names", f"{folder}/map", sold, log, cost(spark), batches=2)
+    assert {(r.sales_name, r.status) for r in found.collect()} == {("PILL", "exact"), ("PILLS", "fuzzy")}
+    stored = read_versioned(spark, f"{folder}/names")
+    assert sorted((r.load_id, r.product_name) for r in stored.collect()) == [(2, "PILL"), (3, "PILLS")]
+
+
 def test_a_merge_deals_out_only_the_rows_it_adds(spark, folder, monkeypatch, capsys):
     upserts.merge_sales_loads(spark, folder, lines(spark, (10, 1, "a", "P"), (20, 2, "b", "P")), loads(spark, (1, "a", 1), (2, "b", 1)))
     write = DataFrameWriter.parquet
