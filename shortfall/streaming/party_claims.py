@@ -54,6 +54,19 @@ def _current(versions: DataFrame) -> DataFrame:
     return versions.groupBy("source_file").agg(newest).select("source_file", "v.*")
 
 
+def _changes(applied: DataFrame, sums: DataFrame) -> DataFrame:
+    """What each applied upload changes for its customers: its own sums minus those of the version it replaced.
+
+    ``sums`` has all versions and grows with every pass, so both are looked up in one pass over it.
+    """
+    at = ["loaded_at", F.col("load_id").alias("changed_by")]
+    versions = applied.select(*at, *_VERSION, F.lit(False).alias("taken_back")).unionByName(
+        applied.select(*at, "replaced.*", F.lit(True).alias("taken_back")))
+    signed = [F.when(F.col("taken_back"), -F.col(c)).otherwise(F.col(c)).alias(c) for c in _SUMS]
+    return versions.join(sums, list(_VERSION)).select("loaded_at", F.col("changed_by").alias("load_id"), "party_name", *signed).groupBy(
+        "loaded_at", "load_id", "party_name").agg(*[F.sum(c).alias(c) for c in _SUMS])
+
+
 def stream_party_claims(
     spark: SparkSession, lines_dir: str, state_dir: str, checkpoint: str, lines_schema: StructType,
     cost_raw: DataFrame, loads: DataFrame,
@@ -81,13 +94,9 @@ def stream_party_claims(
             (F.col("pass") == number) & (F.col("old").isNull() | (F.struct("loaded_at", *_VERSION) > F.col("old")))))
 
         sums = spark.read.schema(_SUMS_SCHEMA).parquet(parts)
-        gains = applied.select("loaded_at", "load_id", "pass").join(sums, list(_VERSION))
-        losses = applied.select("loaded_at", "load_id", F.col("replaced.load_id").alias("old_load"), F.col("replaced.pass").alias("old_pass")).join(
-            sums.withColumnsRenamed({"load_id": "old_load", "pass": "old_pass"}), ["old_load", "old_pass"])
-        changes = gains.select("loaded_at", "load_id", "party_name", *_SUMS).unionByName(
-            losses.select("loaded_at", "load_id", "party_name", *[(-F.col(c)).alias(c) for c in _SUMS]))
-        changes = materialize(changes.groupBy("loaded_at", "load_id", "party_name").agg(*[F.sum(c).alias(c) for c in _SUMS]))
-        start = sums.join(before, list(_VERSION), "left_semi").join(changes.select("party_name").distinct(), "party_name", "left_semi").groupBy(
+        changes = materialize(_changes(applied, sums))
+        earlier_sums = sums.where(F.col("pass") < number).join(before, list(_VERSION), "left_semi")
+        start = earlier_sums.join(changes.select("party_name").distinct(), "party_name", "left_semi").groupBy(
             "party_name").agg(*[F.sum(c).alias(c) for c in _SUMS]).select(
             F.lit(None).cast("timestamp").alias("loaded_at"), F.lit(None).cast("long").alias("load_id"), "party_name", *_SUMS)
         so_far = Window.partitionBy("party_name").orderBy("loaded_at", "load_id").rowsBetween(Window.unboundedPreceding, 0)

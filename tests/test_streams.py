@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -109,3 +110,17 @@ def test_a_stopped_pass_is_written_again(spark, folder, monkeypatch):
     monkeypatch.setattr(party_claims, "write_part", whole)
     assert landing.totals(until=at(5)) == {"P": (1, 1.0)}
     assert landing.log() == [(1, "P", 1, 1.0)]
+
+
+def test_changes_read_the_stored_sums_once(spark, folder):
+    """Upload 3 replaces upload 1 of an earlier pass, and upload 2 is new; C has nothing to do with them."""
+    zeros = (0, 0.0, Decimal(0), Decimal(0), 0.0, 0.0)
+    party_claims.write_part(spark.createDataFrame(
+        [("A", 1, 5, *zeros), ("B", 1, 1, *zeros), ("C", 9, 1, *zeros)], party_claims._SUMS_SCHEMA.removesuffix(", pass int")), folder, "pass", 0)
+    party_claims.write_part(spark.createDataFrame(
+        [("A", 3, 7, *zeros), ("A", 2, 2, *zeros)], party_claims._SUMS_SCHEMA.removesuffix(", pass int")), folder, "pass", 1)
+    applied = spark.createDataFrame(
+        [(at(2), 2, 1, None), (at(3), 3, 1, (1, 0))], "loaded_at timestamp, load_id long, pass int, replaced struct<load_id: long, pass: int>")
+    changes = party_claims._changes(applied, spark.read.schema(party_claims._SUMS_SCHEMA).parquet(folder))
+    assert sorted((r.load_id, r.party_name, r.lines) for r in changes.collect()) == [(2, "A", 2), (3, "A", 2), (3, "B", -1)]
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("Relation [party_name") == 1
