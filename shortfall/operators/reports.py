@@ -119,13 +119,9 @@ def grand_totals(detail: DataFrame) -> DataFrame:
 
 def filter_values(detail: DataFrame) -> DataFrame:
     """Sorted distinct parties and products offered as filter choices, with 1-based positions."""
-    parties = detail.where(F.col("party_name").isNotNull()).select(
-        F.lit("party").alias("kind"), F.col("party_name").alias("value")
-    )
-    products = detail.where(F.col("product_name").isNotNull()).select(
-        F.lit("product").alias("kind"), F.col("product_name").alias("value")
-    )
-    values = parties.unionByName(products).distinct()
+    named = detail.select(F.col("party_name").alias("party"), F.col("product_name").alias("product"))
+    # Both columns are taken from the same row, so the detail is computed once.
+    values = named.unpivot([], ["party", "product"], "kind", "value").where(F.col("value").isNotNull()).distinct()
     return with_positions(values, "kind", "value").select("kind", "position", "value")
 
 

@@ -40,3 +40,10 @@ def test_the_preview_moves_no_whole_lines(spark, sf_small):
     limit = next(i for i, line in enumerate(lines) if "LocalLimit" in line and "selling_price" not in line and any("load_id" in x for x in lines[i:i + 8]))
     below = next(line for line in lines[limit:] if "Aggregate" in line)
     assert "source_row" in below and "selling_price" not in below and "batch_no" not in below
+
+
+def test_filter_choices_take_parties_and_products_from_one_pass(spark, sf_small):
+    """Pricing the lines once for each of the two columns would double the work."""
+    detail = reconcile_tables(spark, sf_small).detail
+    values = reports.filter_values(detail)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in values

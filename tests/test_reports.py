@@ -37,6 +37,15 @@ def test_filter_values_positions(wide):
     ]
 
 
+def test_filter_values_of_odd_rows(spark):
+    """A value can be a party and a product; nulls are left out, empty texts are not."""
+    rows = [("A", "A"), ("A", "A"), (None, "B"), ("", None), (None, None)]
+    detail = spark.createDataFrame(rows, "party_name string, product_name string")
+    got = [tuple(r) for r in reports.filter_values(detail).orderBy("kind", "position").collect()]
+    assert got == [("party", 1, ""), ("party", 2, "A"), ("product", 1, "A"), ("product", 2, "B")]
+    assert reports.filter_values(detail.limit(0)).isEmpty()
+
+
 def test_rollup_laws(wide):
     rows = reports.claim_rollup(wide).collect()
     by_level = {}
