@@ -10,20 +10,30 @@ from shortfall.operators.loads import current_loads, delivered_lines
 from shortfall.session import materialize
 
 
-def renamed_uploads(detail: DataFrame, lines: DataFrame, loads: DataFrame) -> DataFrame:
+def invoices_by_load(lines: DataFrame, loads: DataFrame) -> DataFrame:
+    """``load_id, invoice_no`` of the current loads, each pair once, as a written table."""
+    return materialize(delivered_lines(lines, loads).select("load_id", "invoice_no").distinct())
+
+
+def repeated_invoices(invoices: DataFrame) -> DataFrame:
+    """The rows of ``invoices_by_load`` whose invoice is in several loads, as a written table."""
+    repeated = invoices.groupBy("invoice_no").count().where("count > 1").select("invoice_no")
+    return materialize(invoices.join(repeated, "invoice_no", "left_semi").select("load_id", "invoice_no"))
+
+
+def renamed_uploads(detail: DataFrame, invoices: DataFrame, repeated: DataFrame, loads: DataFrame) -> DataFrame:
     """Pairs of current files that share invoices, and the claims that are raised twice by them.
 
-    ``detail`` is the priced detail of the current loads, with ``load_id`` and
-    ``invoice_no``. The file uploaded first comes first. Only invoices found in
-    several files are paired, so the work follows the repeats and not all lines.
+    ``detail`` is the priced detail of at least the loads in ``repeated``, with ``load_id``
+    and ``invoice_no``; ``invoices`` and ``repeated`` come from the functions above. The
+    file uploaded first comes first. Only invoices found in several files are paired,
+    so the work follows the repeats and not all lines.
     """
+    pair = ["load_id", "invoice_no"]
     files = current_loads(loads).join(loads.select("load_id", "loaded_at"), "load_id")
-    invoices = materialize(delivered_lines(lines, loads).select("load_id", "invoice_no").distinct())
-    repeated = invoices.groupBy("invoice_no").count().where("count > 1").select("invoice_no")
-    claims = detail.join(repeated, "invoice_no", "left_semi").groupBy("load_id", "invoice_no").agg(
-        exact_sum(F.col("total_adjustment")).alias("claim"))
+    claims = detail.join(repeated, pair, "left_semi").groupBy(*pair).agg(exact_sum(F.col("total_adjustment")).alias("claim"))
     shared = materialize(
-        invoices.join(repeated, "invoice_no", "left_semi").join(claims, ["load_id", "invoice_no"], "left").join(files, "load_id")
+        repeated.join(claims, pair, "left").join(files, "load_id")
         .select("invoice_no", "claim", F.struct("loaded_at", "source_file", "load_id").alias("file")))
     first, second = shared.select("invoice_no", F.col("file").alias("first")), shared.withColumnRenamed("file", "second")
     pairs = first.join(second, "invoice_no").where("first < second").groupBy("first", "second").agg(

@@ -109,3 +109,18 @@ def test_renamed_uploads(spark):
         "line_id long, load_id long, invoice_no string, party_name string, product_name string, quantity string, free_qty string, selling_price string")
     rows = [tuple(r) for r in jobs.renamed_uploads(cost, lines, loads).collect()]
     assert rows == [("a", "b", 2, 2, 3, 63.0)]
+
+
+def test_only_files_that_share_invoices_are_priced(spark, monkeypatch):
+    """All names and amounts are made up: a and b share invoice 1, all four lack some numbers, and line 1 came twice."""
+    cost = spark.createDataFrame([(1, "ASPIRIN", "100", "")], "cost_row_id long, product_name string, purchase_price string, purchase_deal string")
+    loads = spark.createDataFrame([(i, file, i) for i, file in enumerate("abcd")], "load_id long, source_file string, loaded_at long")
+    lines = spark.createDataFrame(
+        [(i, load, invoice, "P", "aspirin", "2", "0", "100") for i, load, invoice in
+         [(1, 0, "1"), (1, 0, "1"), (2, 0, None), (3, 1, "1"), (4, 1, None), (5, 2, "2"), (6, 2, None), (7, 3, None)]],
+        "line_id long, load_id long, invoice_no string, party_name string, product_name string, quantity string, free_qty string, selling_price string")
+    priced, reconcile_loads = [], jobs.reconcile_loads
+    monkeypatch.setattr(jobs, "reconcile_loads", lambda *args, **more: priced.append(reconcile_loads(*args, **more)) or priced[-1])
+    assert [tuple(r) for r in jobs.renamed_uploads(cost, lines, loads).collect()] == [("a", "b", 1, 2, 2, 21.0)]
+    assert {r.load_id for r in priced[0].detail_wide.collect()} == {0, 1}
+    assert jobs.renamed_uploads(cost, lines.where("load_id > 0"), loads).isEmpty()
